@@ -62,17 +62,22 @@ def category_shares(df: DataFrame, features: list[str]) -> DataFrame:
     return counts.withColumn("share", F.col("n_clients") / total)
 
 
-def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01,
-                    exact_below: int = 2000) -> DataFrame:
+def approx_distinct(df: DataFrame, columns: list[str], lg_k: int = 14,
+                    exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-null values per column, exact for small counts.
 
-    HyperLogLog++ sketches (one wide aggregate, fixed-size buffers) give the
-    estimate. Columns whose estimate is under ``exact_below`` are then counted
-    exactly with a distinct over (column, value) pairs; that shuffle carries at
-    most a few thousand values per column, so it stays cheap at any scale.
+    Each column feeds a DataSketches HLL sketch (``hll_sketch_agg``, 2^lg_k
+    buckets, about 0.8% standard error at lg_k 14) through the 64-bit hash of its
+    value; sketches are fixed-size and merge map-side. Columns estimated under
+    ``exact_below`` are then counted exactly with a distinct over (column, value)
+    pairs, a shuffle of at most a few thousand values per column.
     """
+    def hashed(c: str):
+        return F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c).cast("double")))
+
     est = df.agg(*[
-        F.approx_count_distinct(c, rsd).alias(f"e{i}") for i, c in enumerate(columns)
+        F.hll_sketch_estimate(F.hll_sketch_agg(hashed(c), lg_k)).alias(f"e{i}")
+        for i, c in enumerate(columns)
     ]).first()
     estimates = {c: int(est[i]) for i, c in enumerate(columns)}
     small = [c for c in columns if estimates[c] < exact_below]
