@@ -95,3 +95,22 @@ def band_profile(df: DataFrame, x: str, edges: list[int], measure: str, target:
         F.avg(m).alias("mean"),
         F.stddev_samp(m).alias("stddev"),
     )
+
+
+def count_and_mean_by_each(df: DataFrame, features: list[str], measure: str, target: str,
+                           digits: int = 2) -> DataFrame:
+    """:func:`count_and_mean` for several grouping columns from one stacked scan.
+
+    Returns feature, value, n_clients and the rounded mean of ``measure``.
+    """
+    long = df.select(
+        F.col(target).alias("_y"), F.col(measure).cast("double").alias("_m"),
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+            for c in features
+        ])),
+    )
+    return long.groupBy("feature", "value").agg(
+        F.count("_y").alias("n_clients"),
+        F.round(F.avg("_m"), digits).alias(f"avg_{measure.lower()}"),
+    )

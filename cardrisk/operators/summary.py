@@ -126,3 +126,45 @@ def approx_quantiles(df: DataFrame, columns: list[str], by: str,
     out = grouped.select(F.col("_by").alias(by.lower()), F.inline(rows))
     qcols = [f"q{int(round(p * 100))}" for p in probabilities]
     return out.select("feature", by.lower(), "n", *qcols)
+
+
+def column_statistics(df: DataFrame, columns: list[str] | None = None,
+                      positions: dict[str, int] | None = None) -> DataFrame:
+    """Everything one scan can say about each column, one row per column.
+
+    feature, position, dtype, n_rows, n_null, n, mean, stddev, min, max, and the
+    table's count of wholly empty lines (n_all_null, the same on every row). The
+    audit, the summaries and the counts of the client file all derive from it.
+    ``positions`` gives each column's place in the stored table when ``df`` is a
+    re-ordered projection of it.
+    """
+    cols = columns or df.columns
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    positions = positions or {name: i + 1 for i, name in enumerate(df.columns)}
+    empty = F.lit(True)
+    for c in cols:
+        empty = empty & F.col(c).isNull()
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(empty).cast("bigint").alias("n_all_null")]
+    for i, c in enumerate(cols):
+        x = F.col(c).cast("double")
+        aggs += [
+            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
+            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
+        ]
+    rows = F.array(*[
+        F.struct(
+            F.lit(c).alias("feature"),
+            F.lit(positions[c]).cast("int").alias("position"),
+            F.lit(types[c]).alias("dtype"),
+            F.col("n_rows").alias("n_rows"),
+            (F.col("n_rows") - F.col(f"n{i}")).alias("n_null"),
+            F.col(f"n{i}").alias("n"),
+            F.col(f"mean{i}").alias("mean"),
+            F.col(f"sd{i}").alias("stddev"),
+            F.col(f"min{i}").alias("min"),
+            F.col(f"max{i}").alias("max"),
+            F.col("n_all_null").alias("n_all_null"),
+        )
+        for i, c in enumerate(cols)
+    ])
+    return df.agg(*aggs).select(F.inline(rows))

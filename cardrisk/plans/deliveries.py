@@ -60,6 +60,14 @@ def client_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_master(upsert(base, loaded), fresh_folder(spark, "client_master"))
 
 
+def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both outputs of one parse of the deliveries, written once and read back."""
+    parsed = parser.parse(read_delivery_lines(spark, tables_dir)).written(
+        fresh_folder(spark, "parsed_deliveries")
+    )
+    return parsed.loaded, parsed.quarantine
+
+
 class IncrementalLoad:
     """Apply deliveries to a merged client table in batches, restartable at any point.
 
@@ -95,7 +103,7 @@ class IncrementalLoad:
         return commits.latest(self.spark, self.state_dir)
 
     def _empty_updates(self) -> DataFrame:
-        return parser.parse(self.lines.limit(0)).loaded
+        return parser.empty_loaded(self.spark)
 
     def _applied(self, state: dict) -> DataFrame:
         keys = self.lines.select(*parser.DELIVERY_KEYS).limit(0)
@@ -118,7 +126,8 @@ class IncrementalLoad:
     def quarantine(self) -> DataFrame:
         _, state = self._state()
         if not state["quarantine"]:
-            return parser.parse(self.lines.limit(0)).quarantine
+            return self.spark.createDataFrame([], "file_name string, line_no bigint, "
+                                              "received_at timestamp, line string, reason string")
         return self.spark.read.parquet(*state["quarantine"])
 
     def run(self, max_batches: int | None = None,
@@ -139,7 +148,7 @@ class IncrementalLoad:
             if after_step:
                 after_step("batch_chosen")
             batch = self.lines.join(F.broadcast(keys), parser.DELIVERY_KEYS, "left_semi")
-            parsed = parser.parse(batch)
+            parsed = parser.parse(batch).written(self._folder("parsed", nxt))
             quarantine_path = self._folder("quarantine", nxt)
             write_table(parsed.quarantine, quarantine_path)
             if after_step:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.operators import correlation, history, profiles, quality, segments, summary
-from cardrisk.sources.tables import read_clients, read_code_book, read_months
+from cardrisk.sources.tables import read_clients, read_code_book, read_months, read_table
 
 AGE_EDGES = [30, 60, 70]
 SPREAD_MIN_CLIENTS = 100
@@ -38,7 +38,10 @@ def all_null_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.column_audit(_clients(spark, tables_dir), schema.CLIENT_COLUMNS)
+    """Type, position and null count of each column, as stored in the table."""
+    raw = read_table(spark, tables_dir, "card_clients")
+    schema.require_columns(raw, schema.CLIENT_COLUMNS)
+    return quality.column_audit(raw, schema.CLIENT_COLUMNS)
 
 
 def code_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,7 +166,7 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- profiles ---------------------------------------------------------------------
 
-def _profile_measures() -> dict[str, str]:
+def profile_measures() -> dict[str, str]:
     out = {"avg_age": "AGE", "avg_limit_bal": "LIMIT_BAL"}
     for prefix, cols in (("avg_pay_", schema.STATUS_COLUMNS), ("avg_bill_amt_", schema.BILL_COLUMNS),
                          ("avg_pay_amt_", schema.PAY_AMT_COLUMNS)):
@@ -173,12 +176,12 @@ def _profile_measures() -> dict[str, str]:
 
 
 def class_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiles.class_profile(_clients(spark, tables_dir), _profile_measures(), schema.TARGET)
+    return profiles.class_profile(_clients(spark, tables_dir), profile_measures(), schema.TARGET)
 
 
 def class_profile_under_60(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.class_profile(
-        _clients(spark, tables_dir), _profile_measures(), schema.TARGET, where=F.col("AGE") < 60
+        _clients(spark, tables_dir), profile_measures(), schema.TARGET, where=F.col("AGE") < 60
     )
 
 

@@ -67,6 +67,23 @@ class ParsedDeliveries:
             *LINE_KEYS, "line", F.col("status").alias("reason")
         )
 
+    def written(self, path: str) -> "ParsedDeliveries":
+        """Write the classified lines once, so loaded rows and quarantine share one parse."""
+        self.lines.write.mode("errorifexists").parquet(path)
+        return ParsedDeliveries(self.lines.sparkSession.read.parquet(path))
+
+
+def empty_loaded(spark, columns: list[str] | None = None) -> DataFrame:
+    """An empty frame shaped like loaded delivery rows."""
+    cols = columns or schema.CLIENT_COLUMNS
+    fields = [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        *[T.StructField(c, schema.CLIENT_TYPES.get(c, T.DoubleType())) for c in cols],
+    ]
+    return spark.createDataFrame([], T.StructType(fields))
+
 
 def _strip_carriage_return(c: Column) -> Column:
     """Drop one trailing carriage return (plain string functions, no regex)."""
@@ -112,15 +129,18 @@ def headers(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def parse(lines: DataFrame, columns: list[str] | None = None,
-          max_broadcast: int = MAX_BROADCAST_DELIVERIES) -> ParsedDeliveries:
+          max_broadcast: int = MAX_BROADCAST_DELIVERIES,
+          header_lines: DataFrame | None = None) -> ParsedDeliveries:
     """Classify every delivered line and type the valid ones.
 
     ``lines`` has file_name, line_no, line and received_at. The result keeps every
     input line with a ``status``: 'header', 'loaded' or the quarantine reason.
+    Headers come from the line-1 rows of ``header_lines`` when given (for lines
+    whose header arrived earlier), else from ``lines`` itself.
     """
     cols = columns or schema.CLIENT_COLUMNS
     types = {c: schema.CLIENT_TYPES.get(c, T.DoubleType()) for c in cols}
-    hdr = headers(lines, cols)
+    hdr = headers(lines if header_lines is None else header_lines, cols)
     n_deliveries = hdr.count()
     if n_deliveries <= max_broadcast:
         hdr = F.broadcast(hdr)
