@@ -102,13 +102,18 @@ def _clean_cell(c: Column) -> Column:
     return F.when(unquoted == "", F.lit(None).cast("string")).otherwise(unquoted)
 
 
-def _valid_value(cell: Column, dtype: T.DataType) -> Column:
-    """True when the cleaned cell is null or a number of the column's type."""
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        ok = cell.rlike(INTEGER_PATTERN) & cell.try_cast(dtype).isNotNull()
-    else:
-        ok = cell.rlike(REAL_PATTERN) & cell.try_cast(dtype).isNotNull()
-    return cell.isNull() | ok
+# Kind of each column's values: 0 int, 1 bigint, 2 double.
+_KINDS = {T.IntegerType: 0, T.LongType: 1, T.DoubleType: 2}
+
+
+def _valid_value(cell: Column, kind: Column) -> Column:
+    """True when the cleaned cell is null or a number of the column's kind."""
+    integer = cell.rlike(INTEGER_PATTERN)
+    return cell.isNull() | (
+        F.when(kind == 0, integer & cell.try_cast("int").isNotNull())
+        .when(kind == 1, integer & cell.try_cast("bigint").isNotNull())
+        .otherwise(cell.rlike(REAL_PATTERN) & cell.try_cast("double").isNotNull())
+    )
 
 
 def headers(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -146,32 +151,33 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
         hdr = F.broadcast(hdr)
     joined = lines.select(*LINE_KEYS, "line").join(hdr, DELIVERY_KEYS, "left")
 
+    # Cells are handled as one array, in the target column order, so that the
+    # classification stays a compact expression even where the optimizer inlines it
+    # into a pushed-down filter.
     text = _strip_carriage_return(F.col("line"))
     fields = F.split(text, DELIMITER, -1)
+    positions = F.array(*[F.col(f"_p{i}") for i in range(len(cols))])
+    kinds = F.array(*[F.lit(_KINDS[type(types[c])]) for c in cols])
     staged = joined.select(
         *LINE_KEYS, "line",
         F.coalesce(F.col("_header_ok"), F.lit(False)).alias("_header_ok"),
         F.col("_header"),
         text.alias("_text"),
         fields.alias("_fields"),
-        *[F.col(f"_p{i}") for i in range(len(cols))],
+        positions.alias("_positions"),
+    )
+    cells = F.when(
+        F.col("_header_ok"),
+        F.transform("_positions", lambda p: _clean_cell(
+            F.when(p > 0, F.try_element_at(F.col("_fields"), p))
+        )),
     )
-    cells = {
-        c: F.when(
-            F.col("_header_ok") & (F.col(f"_p{i}") > 0),
-            _clean_cell(F.try_element_at(F.col("_fields"), F.col(f"_p{i}"))),
-        )
-        for i, c in enumerate(cols)
-    }
     with_cells = staged.select(
-        *LINE_KEYS, "line", "_header_ok", "_header", "_text", "_fields",
-        *[cells[c].alias(f"_c{i}") for i, c in enumerate(cols)],
+        *LINE_KEYS, "line", "_header_ok", "_header", "_text", "_fields", cells.alias("_cells"),
     )
-    valid = F.lit(True)
-    for i, c in enumerate(cols):
-        valid = valid & _valid_value(F.col(f"_c{i}"), types[c])
+    valid = F.forall(F.zip_with("_cells", kinds, _valid_value), lambda ok: ok)
     if schema.ID in cols:
-        valid = valid & F.col(f"_c{cols.index(schema.ID)}").isNotNull()
+        valid = valid & F.get(F.col("_cells"), cols.index(schema.ID)).isNotNull()
 
     status = (
         F.when(~F.col("_header_ok"), F.lit(BAD_HEADER))
@@ -187,7 +193,7 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
     out = classified.select(
         *LINE_KEYS, "line", "status", F.col("_header_ok").alias("header_ok"),
         *[
-            F.when(loaded, F.col(f"_c{i}").try_cast(types[c])).alias(c)
+            F.when(loaded, F.get(F.col("_cells"), i).try_cast(types[c])).alias(c)
             for i, c in enumerate(cols)
         ],
     )
