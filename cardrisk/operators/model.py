@@ -8,6 +8,7 @@ no penalty it converges to the unpenalised maximum-likelihood coefficients.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -45,8 +46,15 @@ def fit_logit(rows: DataFrame, features: list[str], target: str,
         family="binomial", link="logit", featuresCol="_features", labelCol="_label",
         maxIter=max_iter, tol=tol, regParam=0.0, fitIntercept=True,
     )
-    data = _assemble(rows.withColumn("_label", F.col(target).cast("double")), features)
-    return glm.fit(data)
+    # IRLS makes one pass per iteration; keep the assembled vectors (memory, then
+    # local disk) for the fit rather than re-reading and re-assembling each time.
+    data = _assemble(rows.withColumn("_label", F.col(target).cast("double")), features).select(
+        "_features", "_label"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return glm.fit(data)
+    finally:
+        data.unpersist()
 
 
 def logit_coefficients(df: DataFrame, features: list[str], target: str) -> DataFrame:

@@ -106,10 +106,10 @@ class IncrementalLoad:
         return parser.empty_loaded(self.spark)
 
     def _applied(self, state: dict) -> DataFrame:
-        keys = self.lines.select(*parser.DELIVERY_KEYS).limit(0)
-        for path in state["applied"]:
-            keys = keys.unionByName(self.spark.read.parquet(path))
-        return keys
+        """Keys of every applied delivery, read in one scan of the per-batch folders."""
+        if not state["applied"]:
+            return self.spark.createDataFrame([], "file_name string, received_at timestamp")
+        return self.spark.read.parquet(*state["applied"]).select(*parser.DELIVERY_KEYS)
 
     def pending(self) -> DataFrame:
         """Deliveries not yet applied, in arrival order."""

@@ -188,7 +188,14 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
         .when(~valid, F.lit(BAD_VALUE))
         .otherwise(F.lit(LOADED))
     )
-    classified = with_cells.withColumn("status", status)
+    # The status is produced by a one-row generator: filters on it (such as
+    # ``loaded`` below) cannot be pushed beneath a generator's output, so the
+    # cells and their checks are computed once per line instead of being inlined
+    # into a pushed-down filter.
+    classified = with_cells.select(
+        *LINE_KEYS, "line", "_header_ok", "_cells",
+        F.inline(F.array(F.struct(status.alias("status")))),
+    )
     loaded = F.col("status") == LOADED
     out = classified.select(
         *LINE_KEYS, "line", "status", F.col("_header_ok").alias("header_ok"),

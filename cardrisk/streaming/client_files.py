@@ -4,7 +4,7 @@ Lines arrive as Parquet files of (file_name, line_no, line, received_at). A
 delivery's lines may be spread over several micro-batches, and its header may
 come after some of its data lines, so each micro-batch:
 
-1. adds the batch's header lines (line 1) to the header store;
+1. adds the batch's header lines (line 1) to the header store, one row per delivery;
 2. takes the batch's lines plus the lines still waiting for their header, and
    parses those whose delivery header is known (rules of the batch loader);
 3. appends rejected lines to the quarantine, merges loaded rows into the
@@ -81,8 +81,11 @@ class ClientFileStream:
         arrived.write.parquet(arrived_path)
         arrived = self.spark.read.parquet(arrived_path)
 
-        header_paths = [*st["headers"], arrived_path]
-        header_lines = self._read_all(header_paths).where(F.col("line_no") == 1)
+        # The header store keeps only line 1 of each delivery: one small row per delivery.
+        headers_path = self._folder("headers", seq)
+        arrived.where(F.col("line_no") == 1).write.parquet(headers_path)
+        header_paths = [*st["headers"], headers_path]
+        header_lines = self._read_all(header_paths)
         pending = self._read_all([st["pending"]] if st["pending"] else [])
         candidates = arrived.unionByName(pending)
         known = header_lines.select(*parser.DELIVERY_KEYS).distinct()
