@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardrisk import schema
 
@@ -60,3 +61,26 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
         F.max_by("_row", "_rank").alias("_row")
     )
     return merged.select("_row.*")
+
+
+def empty_master(spark, columns: list[str] | None = None) -> DataFrame:
+    """An empty merged client table: the client columns, source and updated_at."""
+    cols = columns or schema.CLIENT_COLUMNS
+    fields = [T.StructField(c, schema.CLIENT_TYPES[c]) for c in cols]
+    fields += [T.StructField("source", T.StringType()), T.StructField("updated_at", T.TimestampType())]
+    return spark.createDataFrame([], T.StructType(fields))
+
+
+def overlay(base: DataFrame, winners: DataFrame, key: str = schema.ID,
+            broadcast_keys: bool = False) -> DataFrame:
+    """The merged table read as base rows without a winner, plus the winners.
+
+    Lets an incremental load rewrite only the (small) table of winning updates per
+    batch instead of the whole client table. ``broadcast_keys`` may be set by a
+    caller that has checked the number of winners; otherwise the anti-join
+    shuffles on the key.
+    """
+    keys = winners.select(key)
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    return base.join(keys, key, "left_anti").unionByName(winners.select(*base.columns))

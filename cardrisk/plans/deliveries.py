@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.operators.merge import upsert
 from cardrisk.session import fresh_folder
-from cardrisk.sources import commits
+from cardrisk.sources import commits, merged_table
 from cardrisk.sources import deliveries as parser
 from cardrisk.sources.tables import read_clients, read_delivery_lines
 
@@ -71,9 +71,10 @@ def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tup
 class IncrementalLoad:
     """Apply deliveries to a merged client table in batches, restartable at any point.
 
-    State lives under ``state_dir``: versions of the merged table, the quarantine
-    and the applied delivery keys of each batch, and a commit marker per batch
-    naming the current files. A batch writes everything to new folders and only
+    State lives under ``state_dir``: the merged table as a base snapshot plus the
+    winning updates (see :mod:`cardrisk.sources.merged_table`; a batch rewrites the
+    winners, not the whole table), the quarantine and the applied delivery keys of
+    each batch, and a commit marker per batch naming the current files. A batch writes everything to new folders and only
     then publishes one marker, so a stop inside a batch leaves no partial merge
     visible, and a restart resumes from the last marker without reapplying a
     delivery. Deliveries are taken in arrival order (received_at, file_name).
@@ -96,15 +97,10 @@ class IncrementalLoad:
         found = commits.latest(self.spark, self.state_dir)
         if found is not None:
             return found
-        master = self._folder("master", 0)
-        write_master(upsert(self.base, self._empty_updates()), master)
-        commits.commit(self.spark, self.state_dir, 0,
-                       {"master": master, "applied": [], "quarantine": []})
+        table = merged_table.initial_state(self.base, self._folder("base", 0))
+        commits.commit(self.spark, self.state_dir, 0, {**table, "applied": [], "quarantine": []})
         return commits.latest(self.spark, self.state_dir)
 
-    def _empty_updates(self) -> DataFrame:
-        return parser.empty_loaded(self.spark)
-
     def _applied(self, state: dict) -> DataFrame:
         """Keys of every applied delivery, read in one scan of the per-batch folders."""
         if not state["applied"]:
@@ -120,8 +116,9 @@ class IncrementalLoad:
         )
 
     def current(self) -> DataFrame:
+        """The merged client table as of the last applied batch."""
         _, state = self._state()
-        return self.spark.read.parquet(state["master"])
+        return merged_table.read_current(self.spark, state)
 
     def quarantine(self) -> DataFrame:
         _, state = self._state()
@@ -153,13 +150,13 @@ class IncrementalLoad:
             write_table(parsed.quarantine, quarantine_path)
             if after_step:
                 after_step("quarantine_written")
-            master_path = self._folder("master", nxt)
-            previous = self.spark.read.parquet(state["master"])
-            write_master(upsert(previous, parsed.loaded), master_path)
+            table = merged_table.apply_updates(
+                self.spark, state, parsed.loaded, lambda kind: self._folder(kind, nxt)
+            )
             if after_step:
                 after_step("master_written")
             commits.commit(self.spark, self.state_dir, nxt, {
-                "master": master_path,
+                **table,
                 "applied": [*state["applied"], applied_path],
                 "quarantine": [*state["quarantine"], quarantine_path],
             })

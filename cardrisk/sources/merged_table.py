@@ -1,0 +1,69 @@
+"""The merged client table of incremental loads: a base snapshot plus winning updates.
+
+Rewriting the whole client table for every batch of deliveries would cost the
+full table per batch. Instead the table is kept as two written parts:
+
+* ``base``: a snapshot of the client table (one row per ID), written once and
+  then only when compacting;
+* ``winners``: the current winning update per updated ID, rewritten per batch by
+  merging the batch's rows into it (cost grows with updated clients, not with
+  the table).
+
+Reading the current table overlays the winners on the base (an anti-join on ID,
+broadcast only while the number of winners is under a checked bound). When the
+winners grow past a fraction of the base, they are folded into a new base.
+The state is a small dict kept in the caller's commit markers.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardrisk import schema
+from cardrisk.operators.merge import empty_master, overlay, upsert
+from cardrisk.sources.deliveries import empty_loaded
+
+# Winner keys are broadcast to the anti-join up to this many (8 bytes each).
+MAX_BROADCAST_KEYS = 2_000_000
+# Fold the winners into a new base once they exceed this share of it.
+COMPACT_FRACTION = 0.25
+
+
+def _write(df: DataFrame, path: str) -> int:
+    df.sortWithinPartitions(schema.ID).write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
+
+
+def initial_state(base: DataFrame, path: str) -> dict:
+    """Write the starting snapshot (the client file, one row per ID)."""
+    n = _write(upsert(base, empty_loaded(base.sparkSession)), path)
+    return {"base": path, "n_base": n, "winners": None, "n_winners": 0}
+
+
+def read_current(spark: SparkSession, state: dict) -> DataFrame:
+    """The current merged table: base rows without a newer update, plus the winners."""
+    base = spark.read.parquet(state["base"])
+    if not state["winners"]:
+        return base
+    winners = spark.read.parquet(state["winners"])
+    return overlay(base, winners, schema.ID, broadcast_keys=state["n_winners"] <= MAX_BROADCAST_KEYS)
+
+
+def apply_updates(spark: SparkSession, state: dict, loaded: DataFrame,
+                  folder: Callable[[str], str]) -> dict:
+    """Merge loaded delivery rows into the winners; compact when they grow large.
+
+    ``folder(kind)`` returns a new folder name for a written part. Returns the new
+    state; nothing already written is changed.
+    """
+    previous = spark.read.parquet(state["winners"]) if state["winners"] else empty_master(spark)
+    winners_path = folder("winners")
+    n_winners = _write(upsert(previous, loaded), winners_path)
+    new = {**state, "winners": winners_path, "n_winners": n_winners}
+    if n_winners > COMPACT_FRACTION * max(state["n_base"], 1):
+        base_path = folder("base")
+        n_base = _write(read_current(spark, new), base_path)
+        new = {"base": base_path, "n_base": n_base, "winners": None, "n_winners": 0}
+    return new

@@ -8,8 +8,9 @@ come after some of its data lines, so each micro-batch:
 2. takes the batch's lines plus the lines still waiting for their header, and
    parses those whose delivery header is known (rules of the batch loader);
 3. appends rejected lines to the quarantine, merges loaded rows into the
-   client table (latest received_at wins, so processing order does not matter),
-   and keeps the lines still without a header as pending;
+   table of winning updates (latest received_at wins, so processing order does
+   not matter; see :mod:`cardrisk.sources.merged_table`), and keeps the lines
+   still without a header as pending;
 4. publishes the new state with one commit marker named by the batch id.
 
 A replayed micro-batch (after a restart) finds its marker and is skipped, and
@@ -26,9 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk import schema
-from cardrisk.operators.merge import upsert
-from cardrisk.sources import commits
+from cardrisk.sources import commits, merged_table
 from cardrisk.sources import deliveries as parser
 
 LINE_SCHEMA = T.StructType([
@@ -63,11 +62,9 @@ class ClientFileStream:
         found = commits.latest(self.spark, self.root)
         if found is not None:
             return found[1] | {"seq": found[0]}
-        master = self._folder("master", 0)
-        empty = parser.empty_loaded(self.spark)
-        upsert(self.base, empty).sortWithinPartitions(schema.ID).write.parquet(master)
+        table = merged_table.initial_state(self.base, self._folder("base", 0))
         commits.commit(self.spark, self.root, 0, {
-            "master": master, "headers": [], "pending": None, "quarantine": [], "batches": [],
+            **table, "headers": [], "pending": None, "quarantine": [], "batches": [],
         })
         return self.state()
 
@@ -97,11 +94,11 @@ class ClientFileStream:
         parsed.quarantine.write.parquet(quarantine_path)
         pending_path = self._folder("pending", seq)
         waiting.write.parquet(pending_path)
-        master_path = self._folder("master", seq)
-        previous = self.spark.read.parquet(st["master"])
-        upsert(previous, parsed.loaded).sortWithinPartitions(schema.ID).write.parquet(master_path)
+        table = merged_table.apply_updates(
+            self.spark, st, parsed.loaded, lambda kind: self._folder(kind, seq)
+        )
         commits.commit(self.spark, self.root, seq, {
-            "master": master_path,
+            **{k: table[k] for k in ("base", "n_base", "winners", "n_winners")},
             "headers": header_paths,
             "pending": pending_path,
             "quarantine": [*st["quarantine"], quarantine_path],
@@ -109,7 +106,8 @@ class ClientFileStream:
         })
 
     def current(self) -> DataFrame:
-        return self.spark.read.parquet(self.state()["master"])
+        """The merged client table as of the last processed micro-batch."""
+        return merged_table.read_current(self.spark, self.state())
 
     def quarantine(self) -> DataFrame:
         paths = self.state()["quarantine"]
