@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions.stats import pearson
@@ -121,3 +121,91 @@ def bill_payment_correlation(df: DataFrame, months: list[Month],
                 F.lit(lag).cast("int").alias("lag"), F.col(name).alias("corr"),
             ))
     return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
+def utilization_by_class(df: DataFrame, months: list[Month], limit: str, target: str) -> DataFrame:
+    """Per month and non-null class: statement-to-limit utilisation of lines with a positive limit.
+
+    n counts lines with a statement and a positive limit; avg_utilization is the mean
+    of statement / limit; share_over_limit the fraction whose statement exceeds it.
+    One stacked aggregate over the scan.
+    """
+    lim = F.col(limit).cast("double")
+    structs = [
+        F.struct(F.lit(m.month_no).cast("int").alias("month_no"),
+                 F.col(m.bill_column).cast("double").alias("bill"))
+        for m in sorted(months, key=lambda m: m.month_no)
+    ]
+    y = target.lower()
+    long = df.where(F.col(target).isNotNull() & (lim > 0)).select(
+        F.col(target).alias(y), lim.alias("_limit"), F.inline(F.array(*structs))
+    ).where(F.col("bill").isNotNull())
+    return long.groupBy("month_no", y).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col("bill") / F.col("_limit")).alias("avg_utilization"),
+        F.avg((F.col("bill") > F.col("_limit")).cast("double")).alias("share_over_limit"),
+    )
+
+
+def payment_coverage(df: DataFrame, months: list[Month], target: str) -> DataFrame:
+    """Per statement month and non-null class: how much of a positive statement the
+    next month's payment covers.
+
+    n counts lines with a positive statement and a next-month payment;
+    avg_coverage is the mean of min(payment / statement, 1); share_paid_in_full
+    the fraction paying at least the statement.
+    """
+    by_no = {m.month_no: m for m in months}
+    structs = [
+        F.struct(F.lit(m.month_no).cast("int").alias("month_no"),
+                 F.col(m.bill_column).cast("double").alias("bill"),
+                 F.col(by_no[m.month_no + 1].pay_column).cast("double").alias("pay"))
+        for m in sorted(months, key=lambda m: m.month_no) if m.month_no + 1 in by_no
+    ]
+    y = target.lower()
+    long = df.where(F.col(target).isNotNull()).select(
+        F.col(target).alias(y), F.inline(F.array(*structs))
+    ).where((F.col("bill") > 0) & F.col("pay").isNotNull())
+    ratio = F.col("pay") / F.col("bill")
+    return long.groupBy("month_no", y).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.least(ratio, F.lit(1.0))).alias("avg_coverage"),
+        F.avg((F.col("pay") >= F.col("bill")).cast("double")).alias("share_paid_in_full"),
+    )
+
+
+def longest_late_run(statuses: list[str], late_from: int = 1) -> Column:
+    """Longest run of consecutive months with status >= late_from, in the given order.
+
+    Null when any status is missing. Evaluated per row with an array fold, so it
+    needs no shuffle.
+    """
+    arr = F.array(*[F.col(c).cast("int") for c in statuses])
+    folded = F.aggregate(
+        arr,
+        F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),
+        lambda acc, x: F.struct(
+            F.when(x >= late_from, acc["cur"] + 1).otherwise(0).alias("cur"),
+            F.greatest(acc["best"], F.when(x >= late_from, acc["cur"] + 1).otherwise(0)).alias("best"),
+        ),
+        lambda acc: acc["best"],
+    )
+    any_missing = F.lit(False)
+    for c in statuses:
+        any_missing = any_missing | F.col(c).isNull()
+    return F.when(~any_missing, folded)
+
+
+def delinquency_streaks(df: DataFrame, months: list[Month], target: str) -> DataFrame:
+    """Clients, defaulters and default rate by the longest run of late months.
+
+    Lines with any status missing are left out; n_clients counts lines with a
+    non-null target, as in the other default breakdowns.
+    """
+    ordered = [m.status_column for m in sorted(months, key=lambda m: m.month_no)]
+    run = longest_late_run(ordered)
+    grouped = df.where(run.isNotNull()).groupBy(run.alias("longest_late_run")).agg(
+        F.count(target).alias("n_clients"), F.sum(target).cast("bigint").alias("n_defaults")
+    )
+    return grouped.withColumn("default_rate", F.try_divide(
+        F.col("n_defaults").cast("double"), F.col("n_clients").cast("double")))

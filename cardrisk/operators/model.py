@@ -40,7 +40,7 @@ def _assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_logit(rows: DataFrame, features: list[str], target: str,
-              max_iter: int = 100, tol: float = 1e-12) -> GeneralizedLinearRegressionModel:
+              max_iter: int = 100, tol: float = 1e-10) -> GeneralizedLinearRegressionModel:
     """Unpenalised maximum-likelihood logistic regression of ``target`` on ``features``."""
     glm = GeneralizedLinearRegression(
         family="binomial", link="logit", featuresCol="_features", labelCol="_label",

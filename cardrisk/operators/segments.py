@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardrisk.functions.stats import band, rank_desc, rate
 from cardrisk.schema import Month
 
 
+def common_value_type(df: DataFrame, features: list[str]) -> str:
+    """The type stacked feature values share: double when all are numeric, else string."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    numeric = all(isinstance(types[c], T.NumericType) for c in features)
+    return "double" if numeric else "string"
+
+
 def default_counts(df: DataFrame, by: str, target: str, alias: str | None = None) -> DataFrame:
     """Clients (non-null target) and defaulters per value of ``by``, ascending, nulls last.
 
@@ -28,12 +36,13 @@ def default_rates(df: DataFrame, features: list[str], target: str) -> DataFrame:
     The features are stacked into (feature, value) pairs and aggregated once, so
     eleven breakdowns cost one read; partial aggregation collapses the stacked rows
     before the shuffle. Values are doubles so mixed integer and real features fit
-    one column.
+    one column, or strings when a feature is not numeric.
     """
+    value_type = common_value_type(df, features)
     long = df.select(
         F.col(target).alias("_y"),
         F.inline(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast(value_type).alias("value"))
             for c in features
         ])),
     )

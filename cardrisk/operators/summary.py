@@ -137,6 +137,10 @@ def column_statistics(df: DataFrame, columns: list[str] | None = None,
     audit, the summaries and the counts of the client file all derive from it.
     ``positions`` gives each column's place in the stored table when ``df`` is a
     re-ordered projection of it.
+
+    The columns are stacked next to a per-line empty flag and aggregated by
+    feature, which keeps the aggregate inside generated code (one very wide
+    aggregate of 125 statistics would not be).
     """
     cols = columns or df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -144,27 +148,26 @@ def column_statistics(df: DataFrame, columns: list[str] | None = None,
     empty = F.lit(True)
     for c in cols:
         empty = empty & F.col(c).isNull()
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count_if(empty).cast("bigint").alias("n_all_null")]
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}"),
-        ]
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(positions[c]).cast("int").alias("position"),
-            F.lit(types[c]).alias("dtype"),
-            F.col("n_rows").alias("n_rows"),
-            (F.col("n_rows") - F.col(f"n{i}")).alias("n_null"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"),
-            F.col("n_all_null").alias("n_all_null"),
-        )
-        for i, c in enumerate(cols)
-    ])
-    return df.agg(*aggs).select(F.inline(rows))
+    long = df.select(
+        empty.alias("_empty"),
+        F.inline(F.array(*[
+            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in cols
+        ])),
+    )
+    per = long.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if("_empty").cast("bigint").alias("n_all_null"),
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+    )
+    meta = df.sparkSession.createDataFrame(
+        [(c, positions[c], types[c]) for c in cols], "feature string, position int, dtype string"
+    )
+    return meta.join(F.broadcast(per), "feature", "left").select(
+        "feature", "position", "dtype",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        (F.coalesce("n_rows", F.lit(0)) - F.coalesce("n", F.lit(0))).cast("bigint").alias("n_null"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        "mean", "stddev", "min", "max",
+        F.coalesce("n_all_null", F.lit(0)).cast("bigint").alias("n_all_null"),
+    )

@@ -145,7 +145,9 @@ class IncrementalLoad:
             if after_step:
                 after_step("batch_chosen")
             batch = self.lines.join(F.broadcast(keys), parser.DELIVERY_KEYS, "left_semi")
-            parsed = parser.parse(batch).written(self._folder("parsed", nxt))
+            parsed = parser.parse(batch, n_deliveries=self.batch_size).written(
+                self._folder("parsed", nxt)
+            )
             quarantine_path = self._folder("quarantine", nxt)
             write_table(parsed.quarantine, quarantine_path)
             if after_step:
@@ -167,10 +169,10 @@ class IncrementalLoad:
 
 
 def client_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incrementally apply every delivery, two per batch, and return the merged table."""
+    """Incrementally apply every delivery, four per batch, and return the merged table."""
     load = IncrementalLoad(
         spark, fresh_folder(spark, "client_load"), read_clients(spark, tables_dir),
-        read_delivery_lines(spark, tables_dir), batch_size=2,
+        read_delivery_lines(spark, tables_dir), batch_size=4,
     )
     load.run()
     return load.current()

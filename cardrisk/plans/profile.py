@@ -258,3 +258,26 @@ def bill_payment_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.bill_payment_correlation(
         _clients(spark, tables_dir), read_months(spark, tables_dir), (0, 1)
     )
+
+
+# --- further monthly analyses -------------------------------------------------------
+
+def utilization_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statement-to-limit utilisation per month and class, and the share over the limit."""
+    return history.utilization_by_class(
+        _clients(spark, tables_dir), read_months(spark, tables_dir), "LIMIT_BAL", schema.TARGET
+    )
+
+
+def payment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's statement covered by the next month's payment, per class."""
+    return history.payment_coverage(
+        _clients(spark, tables_dir), read_months(spark, tables_dir), schema.TARGET
+    )
+
+
+def delinquency_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default rate by the longest run of consecutive late months (status 1 or more)."""
+    return history.delinquency_streaks(
+        _clients(spark, tables_dir), read_months(spark, tables_dir), schema.TARGET
+    )

@@ -5,7 +5,8 @@
 Reports that share a scan are computed together: one statistics pass gives the
 row count, empty-line count, column audit and the four summaries; one stacked
 pass gives every defaults-by breakdown; the code audit also gives the target
-distribution; one stacked pass gives the three limit-by tables. Each run writes
+distribution; one stacked pass gives the three limit-by tables. Independent
+writes run as concurrent jobs, so small tables do not wait on each other. Each run writes
 its tables into a new run folder and publishes them with a single commit marker,
 so a rerun replaces all reports together and a failed run leaves the previous
 reports readable and unchanged.
@@ -15,6 +16,9 @@ from __future__ import annotations
 
 import argparse
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +72,10 @@ DESCRIBE = {
 }
 
 
+# Independent report writes run as concurrent Spark jobs from this many driver threads.
+PARALLEL_WRITES = 8
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -77,52 +85,80 @@ def _int_or_double(column: str):
     return schema.CLIENT_TYPES[column].simpleString()
 
 
-def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
-                  run_dir: str, positions: dict[str, int] | None = None) -> dict[str, str]:
-    """Compute and write every report under ``run_dir``; returns report -> path."""
-    paths: dict[str, str] = {}
+def _run_all(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run independent jobs concurrently; Spark schedules their tasks side by side."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
-    def put(name: str, df: DataFrame) -> None:
-        paths[name] = f"{run_dir}/{name}"
-        df.write.mode("errorifexists").parquet(paths[name])
 
-    stats = _write(summary.column_statistics(clients, schema.CLIENT_COLUMNS, positions), f"{run_dir}/_stats")
-    put("row_count", stats.limit(1).select("n_rows"))
-    put("all_null_rows", stats.limit(1).select(F.col("n_all_null").alias("n_rows")))
-    put("column_audit", stats.select("feature", "position", "dtype", "n_rows", "n_null"))
-    for name, cols in DESCRIBE.items():
-        put(name, stats.where(F.col("feature").isin(*cols)).select(
-            "feature", "n", "mean", "stddev", "min", "max"))
+def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
+                  run_dir: str, positions: dict[str, int] | None = None) -> dict[str, str]:
+    """Compute and write every report under ``run_dir``; returns report -> path.
 
+    First the scans: shared intermediate tables (column statistics, code audit,
+    default rates, limits per code) and the reports that need their own scan,
+    written concurrently. Then every derived report, read from the small
+    intermediate tables, also concurrently.
+    """
+    paths = {name: f"{run_dir}/{name}" for name in REPORTS}
     coded = sorted(r[0] for r in code_book.select("feature").distinct().collect())
     schema.require_columns(clients, coded)
-    audit = _write(quality.code_audit(clients, code_book, coded), f"{run_dir}/code_audit")
-    paths["code_audit"] = f"{run_dir}/code_audit"
-    put("target_distribution", audit.where(F.col("feature") == schema.TARGET).select(
-        F.col("value").alias("y"), "n_clients").orderBy(F.desc_nulls_last("y")))
+    measures = profile.profile_measures()
 
-    rates = _write(segments.default_rates(clients, schema.BREAKDOWN_FEATURES, schema.TARGET),
-                   f"{run_dir}/_default_rates")
+    def put(name: str, build: Callable[[], DataFrame]) -> Callable[[], None]:
+        return lambda: build().write.mode("errorifexists").parquet(paths[name])
+
+    scans = _run_all({
+        "_stats": lambda: _write(
+            summary.column_statistics(clients, schema.CLIENT_COLUMNS, positions), f"{run_dir}/_stats"),
+        "code_audit": lambda: _write(
+            quality.code_audit(clients, code_book, coded), paths["code_audit"]),
+        "_default_rates": lambda: _write(
+            segments.default_rates(clients, schema.BREAKDOWN_FEATURES, schema.TARGET),
+            f"{run_dir}/_default_rates"),
+        "_limits": lambda: _write(
+            profiles.count_and_mean_by_each(
+                clients, [c for c, _ in LIMIT_BY.values()], "LIMIT_BAL", schema.TARGET),
+            f"{run_dir}/_limits"),
+        "class_profile": put("class_profile", lambda: profiles.class_profile(
+            clients, measures, schema.TARGET)),
+        "class_profile_under_60": put("class_profile_under_60", lambda: profiles.class_profile(
+            clients, measures, schema.TARGET, where=F.col("AGE") < 60)),
+        "means_by_age": put("means_by_age", lambda: profiles.group_means(
+            clients, "AGE", schema.CLIENT_COLUMNS)),
+        "corr_matrix": put("corr_matrix", lambda: correlation.correlation_matrix(
+            clients, schema.CLIENT_COLUMNS)),
+        "corr_age_target": put("corr_age_target", lambda: correlation.correlation(
+            clients, "AGE", schema.TARGET)),
+    })
+    stats, audit = scans["_stats"], scans["code_audit"]
+    rates, limits = scans["_default_rates"], scans["_limits"]
+
+    derived: dict[str, Callable[[], None]] = {
+        "row_count": put("row_count", lambda: stats.limit(1).select("n_rows")),
+        "all_null_rows": put("all_null_rows", lambda: stats.limit(1).select(
+            F.col("n_all_null").alias("n_rows"))),
+        "column_audit": put("column_audit", lambda: stats.select(
+            "feature", "position", "dtype", "n_rows", "n_null")),
+        "target_distribution": put("target_distribution", lambda: audit.where(
+            F.col("feature") == schema.TARGET).select(
+            F.col("value").alias("y"), "n_clients").orderBy(F.desc_nulls_last("y"))),
+    }
+    for name, cols in DESCRIBE.items():
+        derived[name] = put(name, lambda cols=cols: stats.where(F.col("feature").isin(*cols)).select(
+            "feature", "n", "mean", "stddev", "min", "max"))
     for name, (column, alias) in DEFAULTS_BY.items():
-        put(name, rates.where(F.col("feature") == column).select(
+        derived[name] = put(name, lambda column=column, alias=alias: rates.where(
+            F.col("feature") == column).select(
             F.col("value").cast(_int_or_double(column)).alias(alias), "n_clients", "n_defaults",
         ).orderBy(F.asc_nulls_last(alias)))
-
-    measures = profile.profile_measures()
-    put("class_profile", profiles.class_profile(clients, measures, schema.TARGET))
-    put("class_profile_under_60",
-        profiles.class_profile(clients, measures, schema.TARGET, where=F.col("AGE") < 60))
-    put("means_by_age", profiles.group_means(clients, "AGE", schema.CLIENT_COLUMNS))
-
-    limits = _write(profiles.count_and_mean_by_each(
-        clients, [c for c, _ in LIMIT_BY.values()], "LIMIT_BAL", schema.TARGET), f"{run_dir}/_limits")
     for name, (column, alias) in LIMIT_BY.items():
-        put(name, limits.where(F.col("feature") == column).select(
+        derived[name] = put(name, lambda column=column, alias=alias: limits.where(
+            F.col("feature") == column).select(
             F.col("value").cast("int").alias(alias), "n_clients", "avg_limit_bal",
         ).orderBy(F.asc_nulls_last(alias)))
-
-    put("corr_matrix", correlation.correlation_matrix(clients, schema.CLIENT_COLUMNS))
-    put("corr_age_target", correlation.correlation(clients, "AGE", schema.TARGET))
+    _run_all(derived)
     return paths
 
 
@@ -130,7 +166,7 @@ def run_report(spark: SparkSession, input_dir: str, output_root: str) -> DataFra
     """Write every report of the client file in ``input_dir`` under ``output_root``.
 
     Fails before writing anything when card_clients lacks one of the 25 columns.
-    Returns one row per report: its name and the rows written.
+    Returns one row per report: its name and the rows written (counted in one job).
     """
     raw = read_table(spark, input_dir, "card_clients")
     schema.require_columns(raw, schema.CLIENT_COLUMNS)
@@ -140,7 +176,9 @@ def run_report(spark: SparkSession, input_dir: str, output_root: str) -> DataFra
     run_dir = f"{root}/runs/{uuid.uuid4().hex}"
     positions = {name: i + 1 for i, name in enumerate(raw.columns)}
     paths = build_reports(spark, clients, code_book, run_dir, positions)
-    counts = [(name, spark.read.parquet(paths[name]).count()) for name in REPORTS]
+    tagged = [spark.read.parquet(paths[name]).select(F.lit(name).alias("report")) for name in REPORTS]
+    counted = dict(reduce(DataFrame.unionByName, tagged).groupBy("report").count().collect())
+    counts = [(name, int(counted.get(name, 0))) for name in REPORTS]
     previous = commits.latest(spark, root)
     seq = 0 if previous is None else previous[0] + 1
     commits.commit(spark, root, seq, {"run": run_dir, "reports": {n: paths[n] for n in REPORTS}})

@@ -135,18 +135,22 @@ def headers(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def parse(lines: DataFrame, columns: list[str] | None = None,
           max_broadcast: int = MAX_BROADCAST_DELIVERIES,
-          header_lines: DataFrame | None = None) -> ParsedDeliveries:
+          header_lines: DataFrame | None = None,
+          n_deliveries: int | None = None) -> ParsedDeliveries:
     """Classify every delivered line and type the valid ones.
 
     ``lines`` has file_name, line_no, line and received_at. The result keeps every
     input line with a ``status``: 'header', 'loaded' or the quarantine reason.
     Headers come from the line-1 rows of ``header_lines`` when given (for lines
-    whose header arrived earlier), else from ``lines`` itself.
+    whose header arrived earlier), else from ``lines`` itself. ``n_deliveries``,
+    when the caller knows a bound on it, saves counting the headers before
+    choosing between a broadcast and a shuffle join.
     """
     cols = columns or schema.CLIENT_COLUMNS
     types = {c: schema.CLIENT_TYPES.get(c, T.DoubleType()) for c in cols}
     hdr = headers(lines if header_lines is None else header_lines, cols)
-    n_deliveries = hdr.count()
+    if n_deliveries is None:
+        n_deliveries = hdr.count()
     if n_deliveries <= max_broadcast:
         hdr = F.broadcast(hdr)
     joined = lines.select(*LINE_KEYS, "line").join(hdr, DELIVERY_KEYS, "left")

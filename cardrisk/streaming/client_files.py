@@ -81,6 +81,7 @@ class ClientFileStream:
         # The header store keeps only line 1 of each delivery: one small row per delivery.
         headers_path = self._folder("headers", seq)
         arrived.where(F.col("line_no") == 1).write.parquet(headers_path)
+        n_headers = st.get("n_headers", 0) + self.spark.read.parquet(headers_path).count()
         header_paths = [*st["headers"], headers_path]
         header_lines = self._read_all(header_paths)
         pending = self._read_all([st["pending"]] if st["pending"] else [])
@@ -89,7 +90,9 @@ class ClientFileStream:
         ready = candidates.join(known, parser.DELIVERY_KEYS, "left_semi")
         waiting = candidates.join(known, parser.DELIVERY_KEYS, "left_anti")
 
-        parsed = parser.parse(ready, header_lines=header_lines).written(self._folder("parsed", seq))
+        parsed = parser.parse(ready, header_lines=header_lines, n_deliveries=n_headers).written(
+            self._folder("parsed", seq)
+        )
         quarantine_path = self._folder("quarantine", seq)
         parsed.quarantine.write.parquet(quarantine_path)
         pending_path = self._folder("pending", seq)
@@ -100,6 +103,7 @@ class ClientFileStream:
         commits.commit(self.spark, self.root, seq, {
             **{k: table[k] for k in ("base", "n_base", "winners", "n_winners")},
             "headers": header_paths,
+            "n_headers": n_headers,
             "pending": pending_path,
             "quarantine": [*st["quarantine"], quarantine_path],
             "batches": [*st["batches"], batch_id],
