@@ -61,42 +61,39 @@ def _with_change(long: DataFrame, keys: list[str]) -> DataFrame:
     return long.withColumn("change", change)
 
 
+def _stacked_measures(df: DataFrame, months: list[Month], keep: list[str]) -> DataFrame:
+    """One row per input row, month and measure: the kept columns, measure, month_no, x."""
+    structs = [
+        F.struct(
+            F.lit(meas).alias("measure"), F.lit(m.month_no).cast("int").alias("month_no"),
+            F.col(_column_of(m, meas)).cast("double").alias("x"),
+        )
+        for m in months for meas in MEASURES
+    ]
+    return df.select(*keep, F.inline(F.array(*structs)))
+
+
 def monthly_trend(df: DataFrame, months: list[Month]) -> DataFrame:
     """Per measure and month: n, mean, sample stddev and change from the previous month.
 
-    All 18 (measure, month) statistics come from one aggregate over the wide rows.
+    The 18 (measure, month) cells are stacked and aggregated in one pass; partial
+    aggregation keeps one small buffer per cell and task.
     """
-    aggs, structs = [], []
-    for m in months:
-        for meas in MEASURES:
-            key = f"{meas}_{m.month_no}"
-            x = F.col(_column_of(m, meas)).cast("double")
-            aggs += [F.count(x).alias(f"n_{key}"), F.avg(x).alias(f"m_{key}"),
-                     F.stddev_samp(x).alias(f"s_{key}")]
-            structs.append(F.struct(
-                F.lit(meas).alias("measure"), F.lit(m.month_no).cast("int").alias("month_no"),
-                F.col(f"n_{key}").alias("n"), F.col(f"m_{key}").alias("mean"),
-                F.col(f"s_{key}").alias("stddev"),
-            ))
-    long = df.agg(*aggs).select(F.inline(F.array(*structs)))
-    return _with_change(long, ["measure"])
+    long = _stacked_measures(df, months, []).groupBy("measure", "month_no").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
+    )
+    return _with_change(long, ["measure"]).select(
+        "measure", "month_no", "n", "mean", "stddev", "change"
+    )
 
 
 def monthly_trend_by_class(df: DataFrame, months: list[Month], target: str) -> DataFrame:
     """Per measure, non-null class and month: n, mean and change from the previous month."""
-    aggs, structs = [], []
-    for m in months:
-        for meas in MEASURES:
-            key = f"{meas}_{m.month_no}"
-            x = F.col(_column_of(m, meas)).cast("double")
-            aggs += [F.count(x).alias(f"n_{key}"), F.avg(x).alias(f"m_{key}")]
-            structs.append(F.struct(
-                F.lit(meas).alias("measure"), F.lit(m.month_no).cast("int").alias("month_no"),
-                F.col(f"n_{key}").alias("n"), F.col(f"m_{key}").alias("mean"),
-            ))
     y = target.lower()
-    grouped = df.where(F.col(target).isNotNull()).groupBy(F.col(target).alias(y)).agg(*aggs)
-    long = grouped.select(y, F.inline(F.array(*structs)))
+    stacked = _stacked_measures(df.where(F.col(target).isNotNull()), months, [F.col(target).alias(y)])
+    long = stacked.groupBy("measure", y, "month_no").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean")
+    )
     return _with_change(long, ["measure", y]).select("measure", y, "month_no", "n", "mean", "change")
 
 
@@ -104,23 +101,23 @@ def bill_payment_correlation(df: DataFrame, months: list[Month],
                              lags: tuple[int, ...] = (0, 1)) -> DataFrame:
     """Correlation of each month's statement with the payment ``lag`` months later.
 
-    All pairs are computed in one aggregate; a month whose later month is outside
-    the layout gets no row.
+    The (statement, payment) pairs are stacked and correlated per (month, lag) in
+    one aggregate; a month whose later month is outside the layout gets no row.
     """
     by_no = {m.month_no: m for m in months}
-    aggs, structs = [], []
+    structs = []
     for lag in lags:
         for m in sorted(months, key=lambda m: m.month_no):
             later = by_no.get(m.month_no + lag)
             if later is None:
                 continue
-            name = f"r_{m.month_no}_{lag}"
-            aggs.append(pearson(m.bill_column, later.pay_column).alias(name))
             structs.append(F.struct(
-                F.lit(m.month_no).cast("int").alias("month_no"),
-                F.lit(lag).cast("int").alias("lag"), F.col(name).alias("corr"),
+                F.lit(m.month_no).cast("int").alias("month_no"), F.lit(lag).cast("int").alias("lag"),
+                F.col(m.bill_column).cast("double").alias("bill"),
+                F.col(later.pay_column).cast("double").alias("pay"),
             ))
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    long = df.select(F.inline(F.array(*structs)))
+    return long.groupBy("month_no", "lag").agg(pearson("bill", "pay").alias("corr"))
 
 
 def utilization_by_class(df: DataFrame, months: list[Month], limit: str, target: str) -> DataFrame:

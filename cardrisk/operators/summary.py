@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -51,15 +51,19 @@ def value_counts(df: DataFrame, column: str, alias: str | None = None,
 def category_shares(df: DataFrame, features: list[str]) -> DataFrame:
     """Lines and share of lines per value of each feature, in one scan.
 
-    Shares divide by the line count, read from the per-feature totals of the small
-    aggregated table, so each feature's shares sum to 1.
+    Shares divide by the per-feature total of lines, so each feature's shares sum
+    to 1.
     """
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("int").alias("value")) for c in features
     ])))
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_clients"))
-    total = F.sum("n_clients").over(Window.partitionBy("feature"))
-    return counts.withColumn("share", F.col("n_clients") / total)
+    # Totals per feature (one row each, as many as the features listed) joined back,
+    # so no task ever holds all the values of one feature.
+    totals = counts.groupBy("feature").agg(F.sum("n_clients").alias("_total"))
+    return counts.join(F.broadcast(totals), "feature").select(
+        "feature", "value", "n_clients", (F.col("n_clients") / F.col("_total")).alias("share")
+    )
 
 
 def approx_distinct(df: DataFrame, columns: list[str], lg_k: int = 14,

@@ -6,11 +6,11 @@ Every delivered line ends up in exactly one place: the header of a delivery whos
 header is valid, a loaded client row, or the quarantine with the first reason
 that applies.
 
-Everything is built-in column expressions (split, trim, regex tests, try_cast),
-so parsing runs inside whole-stage code generation. The only join attaches each
-line to its delivery's header: one row per delivery, broadcast when the number
-of deliveries is under a checked bound, otherwise a shuffle join whose skewed
-partitions (one huge delivery) adaptive execution splits.
+Everything is built-in column expressions (split, trim, regex tests, try_cast,
+array functions), so no Python runs per line. The only join attaches each line
+to its delivery's header: one row per delivery, broadcast when the number of
+deliveries is under a checked bound, otherwise a shuffle join salted on the line
+number so that a single huge delivery is split over several tasks.
 """
 
 from __future__ import annotations
@@ -47,6 +47,8 @@ REAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 # Deliveries are broadcast to the line scan up to this many; beyond it, shuffle join.
 MAX_BROADCAST_DELIVERIES = 200_000
+# Salts of the shuffle join, so a single huge delivery spreads over this many tasks.
+JOIN_SALTS = 16
 
 
 @dataclass
@@ -152,8 +154,15 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
     if n_deliveries is None:
         n_deliveries = hdr.count()
     if n_deliveries <= max_broadcast:
-        hdr = F.broadcast(hdr)
-    joined = lines.select(*LINE_KEYS, "line").join(hdr, DELIVERY_KEYS, "left")
+        joined = lines.select(*LINE_KEYS, "line").join(F.broadcast(hdr), DELIVERY_KEYS, "left")
+    else:
+        # Too many deliveries to broadcast: shuffle join, salted so that one huge
+        # delivery is spread over JOIN_SALTS tasks (its header row is copied to each).
+        salted_lines = lines.select(*LINE_KEYS, "line").withColumn(
+            "_salt", F.pmod(F.xxhash64("line_no"), F.lit(JOIN_SALTS)).cast("int")
+        )
+        salted_hdr = hdr.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(JOIN_SALTS - 1))))
+        joined = salted_lines.join(salted_hdr, [*DELIVERY_KEYS, "_salt"], "left").drop("_salt")
 
     # Cells are handled as one array, in the target column order, so that the
     # classification stays a compact expression even where the optimizer inlines it

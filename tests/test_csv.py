@@ -19,6 +19,7 @@ def test_exponent_and_empty_line(spark, scratch_dir):
     from cardrisk import schema
 
     header = ";".join(schema.CLIENT_COLUMNS)
+    # A client line made up for the test, with the limit written as an exponent.
     row = ["1", "1e+05", "1", "2", "1", "30"] + ["0"] * 18 + ["1"]
     path = f"{scratch_dir}/hand"
     os.makedirs(path)

@@ -160,3 +160,10 @@ def test_incremental_load_survives_stops(spark, sample, scratch_dir):
     assert resumed.run() == 0
     assert sorted(map(tuple, resumed.current().collect())) == expected
     assert resumed.quarantine().count() == parser.parse(sample).quarantine.count()
+
+
+def test_salted_shuffle_join_matches_broadcast(sample):
+    broadcast = parser.parse(sample).lines
+    salted = parser.parse(sample, max_broadcast=0).lines
+    assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)

@@ -8,7 +8,10 @@ from cardrisk.plans import profile
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The final adaptive plan, after running the query (shared exchanges are reused)."""
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("name", [
