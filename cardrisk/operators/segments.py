@@ -103,3 +103,45 @@ def status_transitions(df: DataFrame, months: list[Month], target: str) -> DataF
         .groupBy("month_no", "from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("n_clients"), F.sum("_y").cast("bigint").alias("n_defaults"))
     )
+
+
+def default_rates_by_quantile_band(df: DataFrame, column: str, target: str, bands: int = 10,
+                                   accuracy: int = 10000) -> DataFrame:
+    """Clients, defaulters and default rate per quantile band of ``column``.
+
+    Band edges are approximate quantiles of the non-null values (one bounded
+    sketch aggregate); repeated edges are merged, so a value held by many lines
+    (a hot limit) forms one band rather than several empty ones. Band k covers
+    [lower, upper) except the last, which includes its upper edge; lines with a
+    null value form band 0 with null edges.
+    """
+    probs = [i / bands for i in range(bands + 1)]
+    edges = df.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy)).first()[0]
+    cuts = sorted({float(e) for e in (edges or [])})
+    # Consecutive distinct cuts bound the bands; a single distinct value is one band.
+    if len(cuts) > 1:
+        spans = list(zip(cuts, cuts[1:]))
+    elif cuts:
+        spans = [(cuts[0], cuts[0])]
+    else:
+        spans = []
+    x = F.col(column).cast("double")
+    band_no = F.when(x.isNull(), F.lit(0))
+    for k, (_, hi) in enumerate(spans[:-1], start=1):
+        band_no = band_no.when(x < hi, F.lit(k))
+    if spans:
+        band_no = band_no.otherwise(F.lit(len(spans)))
+    counts = df.groupBy(band_no.alias("band")).agg(
+        F.count(target).alias("n_clients"), F.sum(target).cast("bigint").alias("n_defaults"),
+        F.min(x).alias("min_value"), F.max(x).alias("max_value"),
+    )
+    lower = F.lit(None).cast("double")
+    upper = F.lit(None).cast("double")
+    for k, (lo, hi) in enumerate(spans, start=1):
+        lower = F.when(F.col("band") == k, F.lit(lo)).otherwise(lower)
+        upper = F.when(F.col("band") == k, F.lit(hi)).otherwise(upper)
+    return counts.select(
+        F.col("band").cast("int").alias("band"), lower.alias("lower"), upper.alias("upper"),
+        "min_value", "max_value", "n_clients", "n_defaults",
+        rate("n_defaults", "n_clients").alias("default_rate"),
+    )

@@ -281,3 +281,10 @@ def delinquency_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.delinquency_streaks(
         _clients(spark, tables_dir), read_months(spark, tables_dir), schema.TARGET
     )
+
+
+def default_rates_by_limit_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default rate per decile band of the credit limit (hot limits form their own band)."""
+    return segments.default_rates_by_quantile_band(
+        _clients(spark, tables_dir), "LIMIT_BAL", schema.TARGET, bands=10
+    )
