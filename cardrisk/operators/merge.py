@@ -12,16 +12,18 @@ BASE_SOURCE = "base"
 
 
 def _as_master(df: DataFrame, columns: list[str]) -> DataFrame:
-    """A client table with source and updated_at (plain client files count as base)."""
+    """A client table with source, updated_at and line_no (plain client files count as base)."""
     source = F.col("source") if "source" in df.columns else F.lit(BASE_SOURCE)
     updated = (
         F.col("updated_at") if "updated_at" in df.columns else F.lit(None).cast("timestamp")
     )
-    return df.select(*columns, source.alias("source"), updated.alias("updated_at"))
+    line_no = F.col("line_no") if "line_no" in df.columns else F.lit(None).cast("bigint")
+    return df.select(*columns, source.alias("source"), updated.alias("updated_at"),
+                     line_no.cast("bigint").alias("line_no"))
 
 
 def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
-           columns: list[str] | None = None) -> DataFrame:
+           columns: list[str] | None = None, keep_line_no: bool = False) -> DataFrame:
     """One row per key: the update with the latest received_at, else the master row.
 
     ``master`` is a client table, optionally with source and updated_at from earlier
@@ -32,7 +34,9 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
     Master and updates are stacked and reduced with one max_by per key, which
     combines map-side: a key carried by a huge number of lines is reduced in each
     partition before the shuffle, and the result does not depend on the order or
-    grouping of the updates.
+    grouping of the updates. With ``keep_line_no`` the winner's line number is kept
+    as a column, so a later merge can still break ties within one delivery whose
+    lines arrive in several parts.
     """
     cols = columns or schema.CLIENT_COLUMNS
     m = _as_master(master, cols).where(F.col(key).isNotNull())
@@ -42,9 +46,9 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
             F.when(F.col("updated_at").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("is_update"),
             F.col("updated_at").alias("received_at"),
             F.col("source").alias("file_name"),
-            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("line_no"),
         ).alias("_rank"),
-        F.struct(*cols, "source", "updated_at").alias("_row"),
+        F.struct(*cols, "source", "updated_at", "line_no").alias("_row"),
     )
     u = updates.where(F.col(key).isNotNull())
     from_updates = u.select(
@@ -54,13 +58,15 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
             F.col("line_no").cast("bigint").alias("line_no"),
         ).alias("_rank"),
         F.struct(
-            *cols, F.col("file_name").alias("source"), F.col("received_at").alias("updated_at")
+            *cols, F.col("file_name").alias("source"), F.col("received_at").alias("updated_at"),
+            F.col("line_no").cast("bigint").alias("line_no"),
         ).alias("_row"),
     )
     merged = from_master.unionByName(from_updates).groupBy("_k").agg(
         F.max_by("_row", "_rank").alias("_row")
     )
-    return merged.select("_row.*")
+    out = merged.select("_row.*")
+    return out if keep_line_no else out.drop("line_no")
 
 
 def empty_master(spark, columns: list[str] | None = None) -> DataFrame:

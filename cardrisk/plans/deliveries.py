@@ -107,10 +107,15 @@ class IncrementalLoad:
             return self.spark.createDataFrame([], "file_name string, received_at timestamp")
         return self.spark.read.parquet(*state["applied"]).select(*parser.DELIVERY_KEYS)
 
-    def pending(self) -> DataFrame:
-        """Deliveries not yet applied, in arrival order."""
+    def pending(self, deliveries: DataFrame | None = None) -> DataFrame:
+        """Deliveries not yet applied, in arrival order.
+
+        ``deliveries`` is the list of all deliveries (one row each) when the caller
+        has already listed them; otherwise the delivered lines are scanned for it.
+        """
         _, state = self._state()
-        deliveries = self.lines.select(*parser.DELIVERY_KEYS).distinct()
+        if deliveries is None:
+            deliveries = self.lines.select(*parser.DELIVERY_KEYS).distinct()
         return deliveries.join(self._applied(state), parser.DELIVERY_KEYS, "left_anti").orderBy(
             "received_at", "file_name"
         )
@@ -135,11 +140,17 @@ class IncrementalLoad:
         caller stop the run at any point.
         """
         done = 0
+        seq, _ = self._state()
+        # List the deliveries once per run (one small row each) instead of scanning
+        # the delivered lines again for every batch.
+        deliveries = write_table(
+            self.lines.select(*parser.DELIVERY_KEYS).distinct(), self._folder("deliveries", seq)
+        )
         while max_batches is None or done < max_batches:
             seq, state = self._state()
             nxt = seq + 1
             applied_path = self._folder("applied", nxt)
-            keys = write_table(self.pending().limit(self.batch_size), applied_path)
+            keys = write_table(self.pending(deliveries).limit(self.batch_size), applied_path)
             if keys.count() == 0:
                 break
             if after_step:

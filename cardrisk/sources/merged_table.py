@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.operators.merge import empty_master, overlay, upsert
@@ -36,19 +37,24 @@ def _write(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+# Columns of the merged table as readers see it; the written parts also keep the
+# winning line number, which later merges need to break ties within a delivery.
+PUBLIC_COLUMNS = [*schema.CLIENT_COLUMNS, "source", "updated_at"]
+
+
 def initial_state(base: DataFrame, path: str) -> dict:
     """Write the starting snapshot (the client file, one row per ID)."""
-    n = _write(upsert(base, empty_loaded(base.sparkSession)), path)
+    n = _write(upsert(base, empty_loaded(base.sparkSession), keep_line_no=True), path)
     return {"base": path, "n_base": n, "winners": None, "n_winners": 0}
 
 
 def read_current(spark: SparkSession, state: dict) -> DataFrame:
     """The current merged table: base rows without a newer update, plus the winners."""
     base = spark.read.parquet(state["base"])
-    if not state["winners"]:
-        return base
-    winners = spark.read.parquet(state["winners"])
-    return overlay(base, winners, schema.ID, broadcast_keys=state["n_winners"] <= MAX_BROADCAST_KEYS)
+    if state["winners"]:
+        winners = spark.read.parquet(state["winners"])
+        base = overlay(base, winners, schema.ID, broadcast_keys=state["n_winners"] <= MAX_BROADCAST_KEYS)
+    return base.select(*PUBLIC_COLUMNS)
 
 
 def apply_updates(spark: SparkSession, state: dict, loaded: DataFrame,
@@ -58,12 +64,17 @@ def apply_updates(spark: SparkSession, state: dict, loaded: DataFrame,
     ``folder(kind)`` returns a new folder name for a written part. Returns the new
     state; nothing already written is changed.
     """
-    previous = spark.read.parquet(state["winners"]) if state["winners"] else empty_master(spark)
+    if state["winners"]:
+        previous = spark.read.parquet(state["winners"])
+    else:
+        previous = empty_master(spark).withColumn("line_no", F.lit(None).cast("bigint"))
     winners_path = folder("winners")
-    n_winners = _write(upsert(previous, loaded), winners_path)
+    n_winners = _write(upsert(previous, loaded, keep_line_no=True), winners_path)
     new = {**state, "winners": winners_path, "n_winners": n_winners}
     if n_winners > COMPACT_FRACTION * max(state["n_base"], 1):
         base_path = folder("base")
-        n_base = _write(read_current(spark, new), base_path)
+        both = overlay(spark.read.parquet(state["base"]), spark.read.parquet(winners_path), schema.ID,
+                       broadcast_keys=n_winners <= MAX_BROADCAST_KEYS)
+        n_base = _write(both, base_path)
         new = {"base": base_path, "n_base": n_base, "winners": None, "n_winners": 0}
     return new

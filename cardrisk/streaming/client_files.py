@@ -38,6 +38,9 @@ LINE_SCHEMA = T.StructType([
 ])
 LINE_COLUMNS = [f.name for f in LINE_SCHEMA.fields]
 
+# The header store is folded into one folder once it has more parts than this.
+MAX_HEADER_PARTS = 32
+
 
 class ClientFileStream:
     """State and micro-batch logic of the streaming delivery load."""
@@ -83,6 +86,11 @@ class ClientFileStream:
         arrived.where(F.col("line_no") == 1).write.parquet(headers_path)
         n_headers = st.get("n_headers", 0) + self.spark.read.parquet(headers_path).count()
         header_paths = [*st["headers"], headers_path]
+        if len(header_paths) > MAX_HEADER_PARTS:
+            # Fold the per-batch header folders into one, so each batch reads few paths.
+            merged = self._folder("headers", seq)
+            self._read_all(header_paths).write.parquet(merged)
+            header_paths = [merged]
         header_lines = self._read_all(header_paths)
         pending = self._read_all([st["pending"]] if st["pending"] else [])
         candidates = arrived.unionByName(pending)
