@@ -71,20 +71,33 @@ def code_audit(df: DataFrame, code_book: DataFrame, features: list[str]) -> Data
     )
 
 
-def duplicate_clients(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+# Repeated keys are broadcast to the line scan up to this many; beyond it, shuffle join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def duplicate_clients(df: DataFrame, key: str, columns: list[str],
+                      max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Keys found on two or more lines, how many, and whether all copies agree.
 
-    Copies agree when the smallest and largest row (as structs, nulls equal) are
-    the same; min and max combine map-side, so a key carried by a huge number of
-    lines never gathers its lines in one task.
+    First the lines per key are counted (a narrow shuffle of keys and counts).
+    Only the lines of repeated keys are then compared: the repeated keys are
+    broadcast when their counted number is under ``max_broadcast``, so the scan
+    drops every other line before any wide row is shuffled. Copies agree when the
+    smallest and largest row (as structs, nulls equal) are the same; min and max
+    combine map-side, so a key carried by a huge number of lines is never
+    gathered in one task.
     """
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") > 1)
+    n_repeated = repeated.count()
+    keys = repeated.select(key)
+    if n_repeated <= max_broadcast:
+        keys = F.broadcast(keys)
     row = F.struct(*[F.col(c) for c in columns])
-    grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+    grouped = keyed.join(keys, key, "left_semi").groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines"), F.min(row).alias("lo"), F.max(row).alias("hi")
     )
-    return grouped.where(F.col("n_lines") > 1).select(
-        key, "n_lines", F.col("lo").eqNullSafe(F.col("hi")).alias("identical")
-    )
+    return grouped.select(key, "n_lines", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
 
 
 def dedup_clients(df: DataFrame, key: str) -> DataFrame:

@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", [
     "default_rates", "describe_client", "column_audit", "target_correlations", "class_profile",
-    "monthly_trend", "status_transitions", "category_shares", "duplicate_clients",
+    "monthly_trend", "status_transitions", "category_shares",
 ])
 def test_no_python_and_one_scan(spark, sf0001, name):
     text = plan_text(getattr(profile, name)(spark, sf0001))
@@ -33,3 +33,8 @@ def test_breakdown_reads_only_its_columns(spark, sf0001):
 def test_age_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(profile.class_profile_under_60(spark, sf0001))
     assert "LessThan(AGE,60)" in text
+
+
+def test_repeated_lines_are_filtered_before_the_wide_shuffle(spark, sf0001):
+    text = plan_text(profile.duplicate_clients(spark, sf0001))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
