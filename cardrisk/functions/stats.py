@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -59,6 +59,4 @@ def rank_desc(value: str | Column) -> Column:
     Meant for small aggregated tables (one row per feature), where a single
     window partition is cheap.
     """
-    from pyspark.sql import Window
-
     return F.rank().over(Window.orderBy(F.desc_nulls_last(_col(value)))).cast("int")

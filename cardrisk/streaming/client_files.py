@@ -76,10 +76,9 @@ class ClientFileStream:
         if batch_id in st["batches"]:
             return
         seq = st["seq"] + 1
+        # The micro-batch reads a fixed set of arrived files, so it can be read again
+        # below without copying it first.
         arrived = batch.select(*LINE_COLUMNS)
-        arrived_path = self._folder("arrived", seq)
-        arrived.write.parquet(arrived_path)
-        arrived = self.spark.read.parquet(arrived_path)
 
         # The header store keeps only line 1 of each delivery: one small row per delivery.
         headers_path = self._folder("headers", seq)
