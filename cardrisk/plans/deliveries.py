@@ -23,8 +23,13 @@ from cardrisk.sources.tables import read_clients, read_delivery_lines
 
 
 def client_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed client rows of every valid delivered line, bound by header name."""
-    return parser.parse(read_delivery_lines(spark, tables_dir)).loaded
+    """Typed client rows of every valid delivered line, bound by header name.
+
+    The deliveries are parsed once into a written table; the rejected lines go to
+    a quarantine table beside it, and the loaded rows are returned.
+    """
+    loaded, _ = client_file_load_and_quarantine(spark, tables_dir)
+    return loaded
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -61,11 +66,12 @@ def client_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse of the deliveries, written once and read back."""
+    """Loaded rows and the written quarantine, from one parse of the deliveries."""
     parsed = parser.parse(read_delivery_lines(spark, tables_dir)).written(
         fresh_folder(spark, "parsed_deliveries")
     )
-    return parsed.loaded, parsed.quarantine
+    quarantine = write_table(parsed.quarantine, fresh_folder(spark, "quarantine"))
+    return parsed.loaded, quarantine
 
 
 class IncrementalLoad:

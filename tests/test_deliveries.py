@@ -167,3 +167,14 @@ def test_salted_shuffle_join_matches_broadcast(sample):
     salted = parser.parse(sample, max_broadcast=0).lines
     assert "BroadcastHashJoin" not in salted._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+
+
+def test_load_job_writes_its_quarantine(spark, sf0001):
+    from cardrisk.plans.deliveries import client_file_load_and_quarantine
+    from cardrisk.sources.tables import read_delivery_lines
+
+    loaded, quarantine = client_file_load_and_quarantine(spark, sf0001)
+    parsed = parser.parse(read_delivery_lines(spark, sf0001))
+    assert loaded.exceptAll(parsed.loaded).count() == 0 and parsed.loaded.exceptAll(loaded).count() == 0
+    assert quarantine.exceptAll(parsed.quarantine).count() == 0
+    assert parsed.quarantine.exceptAll(quarantine).count() == 0
