@@ -128,9 +128,30 @@ class ClientFileStream:
         return self.spark.read.parquet(*paths)
 
     def pending(self) -> DataFrame:
+        """Lines whose delivery header has not arrived yet."""
         path = self.state()["pending"]
         return self._read_all([path] if path else [])
 
+    def quarantine_pending(self) -> int:
+        """Quarantine the lines still waiting for a header, as the batch load would.
+
+        For use once the deliveries are known to be complete: a delivery without a
+        line 1 has no valid header, so its lines get the reason 'bad_header'. The
+        change is published with its own commit marker; returns the lines moved.
+        """
+        st = self.state()
+        waiting = self.pending()
+        n = waiting.count()
+        if n == 0:
+            return 0
+        seq = st["seq"] + 1
+        path = self._folder("quarantine", seq)
+        waiting.select(*parser.LINE_KEYS, "line", F.lit(parser.BAD_HEADER).alias("reason")).write.parquet(path)
+        payload = {k: v for k, v in st.items() if k != "seq"}
+        payload.update(pending=None, quarantine=[*st["quarantine"], path])
+        commits.commit(self.spark, self.root, seq, payload)
+        return n
+
 
 def start(spark: SparkSession, source_dir: str, state_dir: str, base: DataFrame,
           files_per_batch: int | None = None, available_now: bool = True
