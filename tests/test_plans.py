@@ -38,3 +38,17 @@ def test_age_filter_reaches_the_scan(spark, sf0001):
 def test_repeated_lines_are_filtered_before_the_wide_shuffle(spark, sf0001):
     text = plan_text(profile.duplicate_clients(spark, sf0001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+def test_breakdowns_combine_before_the_shuffle(spark, sf0001):
+    text = plan_text(profile.default_rates(spark, sf0001))
+    exchange = text.index("Exchange hashpartitioning")
+    assert "partial_count" in text[exchange:] and "partial_sum" in text[exchange:]
+
+
+def test_few_deliveries_are_broadcast_to_the_line_scan(spark, sf0001):
+    from cardrisk.sources import deliveries
+    from cardrisk.sources.tables import read_delivery_lines
+
+    text = plan_text(deliveries.parse(read_delivery_lines(spark, sf0001)).lines)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
