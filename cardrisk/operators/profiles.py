@@ -114,3 +114,40 @@ def count_and_mean_by_each(df: DataFrame, features: list[str], measure: str, tar
         F.count("_y").alias("n_clients"),
         F.round(F.avg("_m"), digits).alias(f"avg_{measure.lower()}"),
     )
+
+
+def class_profiles_grouped(df: DataFrame, measures: dict[str, str], target: str,
+                           subset: Column, digits: int = 2) -> DataFrame:
+    """One aggregate per class holding the profile of all lines and of a subset.
+
+    Split it with :func:`split_class_profiles`. Computing both from one scan saves
+    reading the client file twice when both profiles are wanted.
+    """
+    inside = subset.isNotNull() & subset
+    aggs = [
+        F.count(target).alias("n_clients"),
+        F.count(F.when(inside, F.col(target))).alias("_sub_n_clients"),
+        F.count_if(inside).alias("_sub_lines"),
+    ]
+    for out, c in measures.items():
+        x = F.col(c).cast("double")
+        aggs.append(F.round(F.avg(x), digits).alias(out))
+        aggs.append(F.round(F.avg(F.when(inside, x)), digits).alias(f"_sub_{out}"))
+    return df.groupBy(F.col(target).alias(target.lower())).agg(*aggs)
+
+
+def split_class_profiles(grouped: DataFrame, measures: dict[str, str],
+                         target: str) -> tuple[DataFrame, DataFrame]:
+    """The profile of all lines and of the subset, each sorted as :func:`class_profile`.
+
+    A class appears in the subset profile only when some of its lines are in the
+    subset, exactly as if the subset had been filtered first.
+    """
+    name = target.lower()
+    order = [F.desc("n_clients"), F.asc_nulls_last(name)]
+    everything = grouped.select(name, "n_clients", *measures).orderBy(*order)
+    sub = grouped.where(F.col("_sub_lines") > 0).select(
+        name, F.col("_sub_n_clients").alias("n_clients"),
+        *[F.col(f"_sub_{out}").alias(out) for out in measures],
+    ).orderBy(*order)
+    return everything, sub

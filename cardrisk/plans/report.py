@@ -92,6 +92,18 @@ def _run_all(jobs: dict[str, Callable[[], object]]) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
+def _write_profiles(clients: DataFrame, measures: dict[str, str], run_dir: str,
+                    paths: dict[str, str]) -> None:
+    """Both class profiles from one scan: the grouped aggregate is written once, then split."""
+    grouped = _write(
+        profiles.class_profiles_grouped(clients, measures, schema.TARGET, F.col("AGE") < 60),
+        f"{run_dir}/_class_profiles",
+    )
+    everything, under_60 = profiles.split_class_profiles(grouped, measures, schema.TARGET)
+    everything.write.mode("errorifexists").parquet(paths["class_profile"])
+    under_60.write.mode("errorifexists").parquet(paths["class_profile_under_60"])
+
+
 def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
                   run_dir: str, positions: dict[str, int] | None = None) -> dict[str, str]:
     """Compute and write every report under ``run_dir``; returns report -> path.
@@ -121,10 +133,7 @@ def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
             profiles.count_and_mean_by_each(
                 clients, [c for c, _ in LIMIT_BY.values()], "LIMIT_BAL", schema.TARGET),
             f"{run_dir}/_limits"),
-        "class_profile": put("class_profile", lambda: profiles.class_profile(
-            clients, measures, schema.TARGET)),
-        "class_profile_under_60": put("class_profile_under_60", lambda: profiles.class_profile(
-            clients, measures, schema.TARGET, where=F.col("AGE") < 60)),
+        "_profiles": lambda: _write_profiles(clients, measures, run_dir, paths),
         "means_by_age": put("means_by_age", lambda: profiles.group_means(
             clients, "AGE", schema.CLIENT_COLUMNS)),
         "corr_matrix": put("corr_matrix", lambda: correlation.correlation_matrix(
