@@ -90,3 +90,38 @@ def overlay(base: DataFrame, winners: DataFrame, key: str = schema.ID,
     if broadcast_keys:
         keys = F.broadcast(keys)
     return base.join(keys, key, "left_anti").unionByName(winners.select(*base.columns))
+
+
+# Updated keys are broadcast to the base scan up to this many; beyond it, shuffle join.
+MAX_BROADCAST_UPDATES = 2_000_000
+
+
+def changed_columns(base: DataFrame, merged: DataFrame, key: str = schema.ID,
+                    columns: list[str] | None = None) -> DataFrame:
+    """Per column: clients updated by a delivery, and how many of them it changed.
+
+    ``merged`` is an upsert result; only its rows whose source is a delivery are
+    compared with the base row of the same key (null-safe: null to null is no
+    change). The updated rows are broadcast to the base scan when their counted
+    number is under a bound; the comparison is one conditional aggregate.
+    """
+    cols = [c for c in (columns or schema.CLIENT_COLUMNS) if c != key]
+    updated = merged.where(F.col("source") != BASE_SOURCE).select(
+        key, *[F.col(c).alias(f"_new_{c}") for c in cols]
+    )
+    n_updated = updated.count()
+    if n_updated <= MAX_BROADCAST_UPDATES:
+        updated = F.broadcast(updated)
+    old = base.where(F.col(key).isNotNull()).dropDuplicates([key])
+    pairs = old.join(updated, key, "inner")
+    aggs = [F.count(F.lit(1)).alias("n_compared")]
+    aggs += [F.count_if(~F.col(c).eqNullSafe(F.col(f"_new_{c}"))).alias(f"_ch_{c}") for c in cols]
+    wide = pairs.agg(*aggs)
+    rows = F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("n_compared").alias("n_compared"),
+                 F.col(f"_ch_{c}").cast("bigint").alias("n_changed"))
+        for c in cols
+    ])
+    return wide.select(F.inline(rows)).withColumn(
+        "share_changed", F.try_divide(F.col("n_changed").cast("double"), F.col("n_compared").cast("double"))
+    )

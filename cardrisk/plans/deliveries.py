@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
-from cardrisk.operators.merge import upsert
+from cardrisk.operators.merge import changed_columns, upsert
 from cardrisk.session import fresh_folder
 from cardrisk.sources import commits, merged_table
 from cardrisk.sources import deliveries as parser
@@ -193,3 +193,10 @@ def client_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     load.run()
     return load.current()
+
+
+def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column: clients of the client file updated by a delivery, and how many it changed."""
+    base = read_clients(spark, tables_dir)
+    loaded = parser.parse(read_delivery_lines(spark, tables_dir)).loaded
+    return changed_columns(base, upsert(base, loaded))

@@ -178,3 +178,18 @@ def test_load_job_writes_its_quarantine(spark, sf0001):
     assert loaded.exceptAll(parsed.loaded).count() == 0 and parsed.loaded.exceptAll(loaded).count() == 0
     assert quarantine.exceptAll(parsed.quarantine).count() == 0
     assert parsed.quarantine.exceptAll(quarantine).count() == 0
+
+
+def test_changed_columns_match_a_brute_force_count(spark, sf0001):
+    from cardrisk.plans.deliveries import delivery_changes
+    from cardrisk.sources.tables import read_clients, read_delivery_lines
+
+    got = {r.feature: (r.n_compared, r.n_changed) for r in delivery_changes(spark, sf0001).collect()}
+    base = read_clients(spark, sf0001).where("ID IS NOT NULL").dropDuplicates(["ID"]).toPandas().set_index("ID")
+    merged = upsert(read_clients(spark, sf0001), parser.parse(read_delivery_lines(spark, sf0001)).loaded)
+    new = merged.where("source <> 'base'").toPandas().set_index("ID")
+    common = new.index.intersection(base.index)
+    for c in COLS[1:]:
+        a, b = base.loc[common, c], new.loc[common, c]
+        changed = int(((a != b) & ~(a.isna() & b.isna())).sum())
+        assert got[c] == (len(common), changed), c
