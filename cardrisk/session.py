@@ -1,51 +1,28 @@
-"""Session helpers: a local session for tests and demos, and the shared work folder."""
+"""The shared work folder of a session."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None,
-                  app_name: str = "cardrisk") -> SparkSession:
-    """A local-mode session with the settings the library is tuned for.
-
-    On a cluster, build the session from the cluster's own configuration instead;
-    the operators rely only on adaptive execution being on (the Spark default).
-    """
-    parts = shuffle_partitions or cores
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(parts))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "8g")
-        .getOrCreate()
-    )
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). The
-    library never falls back to a machine-local folder: callers must configure one.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). Only a
+    session in local mode, where driver and tasks share one disk, gets a new temporary
+    folder if neither is set; on a cluster that is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        root = tempfile.mkdtemp(prefix="cardrisk-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
