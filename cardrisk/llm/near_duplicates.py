@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.hashing import mixed, shingle_set
 from cardrisk.llm.overlap_groups import TokenGroups
-from cardrisk.llm.storage import read_table, stored
+from cardrisk.llm.storage import read_table, small_or_shuffled, stored
 
 #: Shingle hashes that one task counts, and that one task of the final comparison holds.
 COUNTED_SHINGLES = 2_000_000
@@ -166,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
             yield batch.drop_columns(["text"]).append_column("tokens", pa.array(tokens, pa.binary()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string").alias("text"))
-    sets = (texts.join(wanted, "rep").dropDuplicates(["rep"]).select("rep", "gathering", "n_docs", "blocks", "text")
+    sets = (texts.join(small_or_shuffled(wanted), "rep").dropDuplicates(["rep"]).select("rep", "gathering", "n_docs", "blocks", "text")
             .mapInArrow(whole_sets, "rep long, gathering long, n_docs long, blocks int, tokens binary")
             .withColumn("block", F.expr("cast(pmod(xxhash64(rep), blocks) as int)"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
@@ -183,3 +183,17 @@ def near_duplicate_classes(docs: DataFrame, words: int = 5, percent: int = 80) -
 def near_duplicates_of_documents(spark, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity 0.85."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without their near duplicates: of each group the one with the smallest doc_id stays.
+
+    Rows that repeat a doc_id count as copies, of which one stays; rows without a doc_id all stay, as nothing names them.
+    """
+    classes = near_duplicate_classes(docs, words, percent)
+    extra = stored(classes.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("later"), F.count("*").alias("n"))
+                   .where("later or n > 1").select(F.col("doc_id").alias("extra_id"), "later"), "near-duplicates")
+    kept = docs.join(small_or_shuffled(extra.where("later").select("extra_id")), F.col("doc_id") == F.col("extra_id"), "left_anti")
+    repeated = small_or_shuffled(extra.where("not later").select("extra_id"))
+    single = kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_anti")
+    return single.unionByName(kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_semi").dropDuplicates(["doc_id"]))
