@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,3 +60,14 @@ def rank_desc(value: str | Column) -> Column:
     window partition is cheap.
     """
     return F.rank().over(Window.orderBy(F.desc_nulls_last(_col(value)))).cast("int")
+
+
+def with_every_key(result: DataFrame, keys: list[tuple], names: list[str], counts: tuple[str, ...] = ()) -> DataFrame:
+    """A small result with a row for each of a fixed list of keys, also where there were no rows to aggregate.
+
+    Missing ``counts`` are 0, other missing values null.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in result.schema.fields}
+    every = result.sparkSession.createDataFrame(keys, ", ".join(f"{n} {kinds[n]}" for n in names))
+    joined = every.join(result, names, "left")
+    return joined.select(*(F.coalesce(F.col(c), F.lit(0)).cast(kinds[c]).alias(c) if c in counts else F.col(c) for c in result.columns))

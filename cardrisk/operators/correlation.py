@@ -9,7 +9,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.stats import pearson, rank_desc
+from cardrisk.functions.stats import pearson, rank_desc, with_every_key
 
 
 def correlation(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -87,5 +87,5 @@ def target_correlations(df: DataFrame, features: list[str], target: str) -> Data
             for c in features
         ])),
     )
-    corr = long.groupBy("feature").agg(pearson("value", "_y").alias("corr"))
+    corr = with_every_key(long.groupBy("feature").agg(pearson("value", "_y").alias("corr")), [(c,) for c in features], ["feature"])
     return corr.withColumn("rank", rank_desc(F.abs(F.col("corr"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardrisk.functions.stats import pearson
+from cardrisk.functions.stats import pearson, with_every_key
 from cardrisk.schema import Month, require_columns
 
 MEASURES = ("status", "bill_amt", "pay_amt")
@@ -82,6 +82,8 @@ def monthly_trend(df: DataFrame, months: list[Month]) -> DataFrame:
     long = _stacked_measures(df, months, []).groupBy("measure", "month_no").agg(
         F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("stddev")
     )
+    cells = [(measure, m.month_no) for measure in MEASURES for m in months]
+    long = with_every_key(long, cells, ["measure", "month_no"], counts=("n",))
     return _with_change(long, ["measure"]).select(
         "measure", "month_no", "n", "mean", "stddev", "change"
     )
@@ -117,7 +119,8 @@ def bill_payment_correlation(df: DataFrame, months: list[Month],
                 F.col(later.pay_column).cast("double").alias("pay"),
             ))
     long = df.select(F.inline(F.array(*structs)))
-    return long.groupBy("month_no", "lag").agg(pearson("bill", "pay").alias("corr"))
+    pairs = [(m.month_no, lag) for lag in lags for m in months if m.month_no + lag in by_no]
+    return with_every_key(long.groupBy("month_no", "lag").agg(pearson("bill", "pay").alias("corr")), pairs, ["month_no", "lag"])
 
 
 def utilization_by_class(df: DataFrame, months: list[Month], limit: str, target: str) -> DataFrame:

@@ -69,6 +69,20 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
     return out if keep_line_no else out.drop("line_no")
 
 
+def base_rows(clients: DataFrame, key: str = schema.ID, columns: list[str] | None = None) -> DataFrame:
+    """The client file as the start of a merged table: one row per non-null key, of no delivery.
+
+    Lines that share a key are copies, so any one is kept; this aggregates by hashing, without a sort.
+    """
+    cols = columns or schema.CLIENT_COLUMNS
+    return _as_master(clients.where(F.col(key).isNotNull()).select(*cols).dropDuplicates([key]), cols)
+
+
+def latest_updates(updates: DataFrame, key: str = schema.ID, columns: list[str] | None = None) -> DataFrame:
+    """The winning update per key, shaped like rows of a merged table (with line_no)."""
+    return upsert(empty_master(updates.sparkSession, columns), updates, key, columns, keep_line_no=True)
+
+
 def empty_master(spark, columns: list[str] | None = None) -> DataFrame:
     """An empty merged client table: the client columns, source and updated_at."""
     cols = columns or schema.CLIENT_COLUMNS
@@ -92,16 +106,17 @@ def overlay(base: DataFrame, winners: DataFrame, key: str = schema.ID,
     return base.join(keys, key, "left_anti").unionByName(winners.select(*base.columns))
 
 
-# Updated keys are broadcast to the base scan up to this many; beyond it, shuffle join.
-MAX_BROADCAST_UPDATES = 2_000_000
+# Updated rows (26 columns, some 200 bytes each) are broadcast to the base scan up to this
+# many, 20 MB; beyond it, shuffle join.
+MAX_BROADCAST_UPDATES = 100_000
 
 
 def changed_columns(base: DataFrame, merged: DataFrame, key: str = schema.ID,
-                    columns: list[str] | None = None) -> DataFrame:
+                    columns: list[str] | None = None, max_broadcast: int = MAX_BROADCAST_UPDATES) -> DataFrame:
     """Per column: clients updated by a delivery, and how many of them it changed.
 
-    ``merged`` is an upsert result; only its rows whose source is a delivery are
-    compared with the base row of the same key (null-safe: null to null is no
+    ``merged`` is an upsert result or just the winning updates; only its rows whose source
+    is a delivery are compared with the base row of the same key (null-safe: null to null is no
     change). The updated rows are broadcast to the base scan when their counted
     number is under a bound; the comparison is one conditional aggregate.
     """
@@ -110,10 +125,9 @@ def changed_columns(base: DataFrame, merged: DataFrame, key: str = schema.ID,
         key, *[F.col(c).alias(f"_new_{c}") for c in cols]
     )
     n_updated = updated.count()
-    if n_updated <= MAX_BROADCAST_UPDATES:
+    if n_updated <= max_broadcast:
         updated = F.broadcast(updated)
-    old = base.where(F.col(key).isNotNull()).dropDuplicates([key])
-    pairs = old.join(updated, key, "inner")
+    pairs = base.where(F.col(key).isNotNull()).join(updated, key, "inner").dropDuplicates([key])
     aggs = [F.count(F.lit(1)).alias("n_compared")]
     aggs += [F.count_if(~F.col(c).eqNullSafe(F.col(f"_new_{c}"))).alias(f"_ch_{c}") for c in cols]
     wide = pairs.agg(*aggs)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.schema import all_null
+from cardrisk.session import fresh_folder
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -89,6 +90,9 @@ def duplicate_clients(df: DataFrame, key: str, columns: list[str],
     """
     keyed = df.where(F.col(key).isNotNull())
     repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") > 1)
+    folder = fresh_folder(df.sparkSession, "repeated_keys")  # a small table, counted and joined
+    repeated.write.parquet(folder)
+    repeated = df.sparkSession.read.parquet(folder)
     n_repeated = repeated.count()
     keys = repeated.select(key)
     if n_repeated <= max_broadcast:

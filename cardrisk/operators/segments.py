@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardrisk.functions.stats import band, rank_desc, rate
+from cardrisk.functions.stats import band, rank_desc, rate, with_every_key
 from cardrisk.schema import Month
 
 
@@ -52,11 +52,12 @@ def default_rates(df: DataFrame, features: list[str], target: str) -> DataFrame:
     return counts.withColumn("default_rate", rate("n_defaults", "n_clients"))
 
 
-def rate_spread(rates: DataFrame, min_clients: int = 100) -> DataFrame:
+def rate_spread(rates: DataFrame, min_clients: int = 100, features: list[str] | None = None) -> DataFrame:
     """Per feature: range of default rates over values with at least ``min_clients``.
 
     Takes the output of :func:`default_rates`. Every feature gets a row; one with no
-    qualifying value has n_groups 0 and null statistics, and ranks last.
+    qualifying value has n_groups 0 and null statistics, and ranks last. ``features`` names
+    those that get a row even if the rates have none.
     """
     keep = (
         F.col("value").isNotNull()
@@ -68,6 +69,8 @@ def rate_spread(rates: DataFrame, min_clients: int = 100) -> DataFrame:
         F.min(F.when(keep, F.col("default_rate"))).alias("min_rate"),
         F.max(F.when(keep, F.col("default_rate"))).alias("max_rate"),
     ).withColumn("spread", F.col("max_rate") - F.col("min_rate"))
+    if features:
+        per = with_every_key(per, [(c,) for c in features], ["feature"], counts=("n_groups",))
     return per.withColumn("rank", rank_desc("spread"))
 
 

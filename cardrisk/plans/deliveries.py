@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
-from cardrisk.operators.merge import changed_columns, upsert
-from cardrisk.session import fresh_folder
+from cardrisk.operators.merge import base_rows, changed_columns, latest_updates, overlay
+from cardrisk.session import checkpoint_root, fresh_folder
 from cardrisk.sources import commits, merged_table
 from cardrisk.sources import deliveries as parser
 from cardrisk.sources.tables import read_clients, read_delivery_lines
@@ -60,9 +60,20 @@ def write_master(df: DataFrame, path: str) -> DataFrame:
 
 def client_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client file with every delivery merged in, one current row per ID."""
-    base = read_clients(spark, tables_dir)
+    return merged_clients(spark, tables_dir, winning_updates(spark, tables_dir))
+
+
+def winning_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest delivered row per ID, reduced first and written once for every later use."""
     loaded = parser.parse(read_delivery_lines(spark, tables_dir)).loaded
-    return write_master(upsert(base, loaded), fresh_folder(spark, "client_master"))
+    return write_table(latest_updates(loaded), fresh_folder(spark, "winning_updates"))
+
+
+def merged_clients(spark: SparkSession, tables_dir: str, winners: DataFrame) -> DataFrame:
+    """The written client table: client file rows that no update replaces, and the winning updates."""
+    merged = overlay(base_rows(read_clients(spark, tables_dir)), winners, schema.ID,
+                     broadcast_keys=winners.count() <= merged_table.MAX_BROADCAST_KEYS)
+    return write_master(merged.select(*merged_table.PUBLIC_COLUMNS), fresh_folder(spark, "client_master"))
 
 
 def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -83,12 +94,13 @@ class IncrementalLoad:
     each batch, and a commit marker per batch naming the current files. A batch writes everything to new folders and only
     then publishes one marker, so a stop inside a batch leaves no partial merge
     visible, and a restart resumes from the last marker without reapplying a
-    delivery. Deliveries are taken in arrival order (received_at, file_name).
+    delivery. Deliveries are taken in arrival order (received_at, file_name), all that are
+    pending at once unless ``batch_size`` limits a batch.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, base: DataFrame,
-                 lines: DataFrame, batch_size: int = 4):
-        if batch_size < 1:
+                 lines: DataFrame, batch_size: int | None = None):
+        if batch_size is not None and batch_size < 1:
             raise ValueError("batch_size must be at least 1")
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
@@ -104,14 +116,15 @@ class IncrementalLoad:
         if found is not None:
             return found
         table = merged_table.initial_state(self.base, self._folder("base", 0))
-        commits.commit(self.spark, self.state_dir, 0, {**table, "applied": [], "quarantine": []})
+        commits.commit(self.spark, self.state_dir, 0, {**table, "applied": None, "quarantine": None})
         return commits.latest(self.spark, self.state_dir)
 
     def _applied(self, state: dict) -> DataFrame:
-        """Keys of every applied delivery, read in one scan of the per-batch folders."""
-        if not state["applied"]:
+        """Keys of every applied delivery."""
+        applied = commits.history(self.spark, self.state_dir, "applied")
+        if not applied:
             return self.spark.createDataFrame([], "file_name string, received_at timestamp")
-        return self.spark.read.parquet(*state["applied"]).select(*parser.DELIVERY_KEYS)
+        return self.spark.read.parquet(*applied).select(*parser.DELIVERY_KEYS)
 
     def pending(self, deliveries: DataFrame | None = None) -> DataFrame:
         """Deliveries not yet applied, in arrival order.
@@ -132,11 +145,11 @@ class IncrementalLoad:
         return merged_table.read_current(self.spark, state)
 
     def quarantine(self) -> DataFrame:
-        _, state = self._state()
-        if not state["quarantine"]:
+        written = commits.history(self.spark, self.state_dir, "quarantine")
+        if not written:
             return self.spark.createDataFrame([], "file_name string, line_no bigint, "
                                               "received_at timestamp, line string, reason string")
-        return self.spark.read.parquet(*state["quarantine"])
+        return self.spark.read.parquet(*written)
 
     def run(self, max_batches: int | None = None,
             after_step: Callable[[str], None] | None = None) -> int:
@@ -156,13 +169,17 @@ class IncrementalLoad:
             seq, state = self._state()
             nxt = seq + 1
             applied_path = self._folder("applied", nxt)
-            keys = write_table(self.pending(deliveries).limit(self.batch_size), applied_path)
-            if keys.count() == 0:
+            pending = self.pending(deliveries)
+            keys = write_table(pending.limit(self.batch_size) if self.batch_size else pending, applied_path)
+            n_keys, first, last = keys.agg(F.count("*"), F.min("received_at"), F.max("received_at")).first()
+            if n_keys == 0:
                 break
             if after_step:
                 after_step("batch_chosen")
-            batch = self.lines.join(F.broadcast(keys), parser.DELIVERY_KEYS, "left_semi")
-            parsed = parser.parse(batch, n_deliveries=self.batch_size).written(
+            # The literal range lets Parquet skip the lines of other deliveries.
+            arrived = self.lines.where(F.col("received_at").between(F.lit(first), F.lit(last)))
+            known = F.broadcast(keys) if n_keys <= parser.MAX_BROADCAST_DELIVERIES else keys
+            parsed = parser.parse(arrived.join(known, parser.DELIVERY_KEYS, "left_semi"), n_deliveries=n_keys).written(
                 self._folder("parsed", nxt)
             )
             quarantine_path = self._folder("quarantine", nxt)
@@ -176,8 +193,8 @@ class IncrementalLoad:
                 after_step("master_written")
             commits.commit(self.spark, self.state_dir, nxt, {
                 **table,
-                "applied": [*state["applied"], applied_path],
-                "quarantine": [*state["quarantine"], quarantine_path],
+                "applied": applied_path,
+                "quarantine": quarantine_path,
             })
             done += 1
             if after_step:
@@ -186,17 +203,25 @@ class IncrementalLoad:
 
 
 def client_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incrementally apply every delivery, four per batch, and return the merged table."""
-    load = IncrementalLoad(
-        spark, fresh_folder(spark, "client_load"), read_clients(spark, tables_dir),
-        read_delivery_lines(spark, tables_dir), batch_size=4,
-    )
+    """Apply every delivery not applied by an earlier call, and return the merged table."""
+    load = resumable_load(spark, tables_dir)
     load.run()
     return load.current()
 
 
+def resumable_load(spark: SparkSession, tables_dir: str, batch_size: int | None = None) -> IncrementalLoad:
+    """The incremental load of a tables folder, in a state folder that later calls find again.
+
+    The folder is named after the tables folder and a checksum of the client file, so a changed client
+    file starts afresh while new deliveries continue on the old state.
+    """
+    base = read_clients(spark, tables_dir)
+    n, total = base.select(F.xxhash64(*base.columns).cast("decimal(38,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
+    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{tables_dir.rstrip('/')} {n} {total}").hex
+    return IncrementalLoad(spark, f"{checkpoint_root(spark)}/client_load-{name}", base,
+                           read_delivery_lines(spark, tables_dir), batch_size)
+
+
 def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: clients of the client file updated by a delivery, and how many it changed."""
-    base = read_clients(spark, tables_dir)
-    loaded = parser.parse(read_delivery_lines(spark, tables_dir)).loaded
-    return changed_columns(base, upsert(base, loaded))
+    return changed_columns(read_clients(spark, tables_dir), winning_updates(spark, tables_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.operators import model as logit
 from cardrisk.operators.quality import dedup_clients
+from cardrisk.session import fresh_folder
 from cardrisk.sources.tables import read_clients
 
 TEST_PERCENT = 20
@@ -46,4 +47,7 @@ def default_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     clients, train = _split(spark, tables_dir)
     model = logit.fit_logit(train, schema.PREDICTORS, schema.TARGET)
     test = clients.where(F.col("in_test"))
-    return logit.evaluate(logit.score(model, test, schema.PREDICTORS), schema.TARGET)
+    scored = logit.score(model, test, schema.PREDICTORS).select(schema.TARGET, "p_default")
+    folder = fresh_folder(spark, "held_out_scores")  # every metric reads these two columns
+    scored.write.parquet(folder)
+    return logit.evaluate(spark.read.parquet(folder), schema.TARGET)

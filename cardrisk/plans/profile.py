@@ -170,7 +170,7 @@ def rate_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The breakdown attributes ranked by how much the default rate varies over well-populated
     values.
     """
-    return segments.rate_spread(default_rates(spark, tables_dir), SPREAD_MIN_CLIENTS)
+    return segments.rate_spread(default_rates(spark, tables_dir), SPREAD_MIN_CLIENTS, schema.BREAKDOWN_FEATURES)
 
 
 def default_rates_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:

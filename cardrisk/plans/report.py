@@ -28,6 +28,7 @@ from cardrisk.operators import correlation, profiles, quality, segments, summary
 from cardrisk.plans import profile
 from cardrisk.session import checkpoint_root
 from cardrisk.sources import commits
+from cardrisk.sources.client_csv import scan_client_csv
 from cardrisk.sources.tables import read_code_book, read_table
 
 REPORTS = [
@@ -105,7 +106,8 @@ def _write_profiles(clients: DataFrame, measures: dict[str, str], run_dir: str,
 
 
 def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
-                  run_dir: str, positions: dict[str, int] | None = None) -> dict[str, str]:
+                  run_dir: str, positions: dict[str, int] | None = None,
+                  types: dict[str, str] | None = None) -> dict[str, str]:
     """Compute and write every report under ``run_dir``; returns report -> path.
 
     First the scans: shared intermediate tables (column statistics, code audit,
@@ -138,21 +140,20 @@ def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
             clients, "AGE", schema.CLIENT_COLUMNS)),
         "corr_matrix": put("corr_matrix", lambda: correlation.correlation_matrix(
             clients, schema.CLIENT_COLUMNS)),
+        "target_distribution": put("target_distribution", lambda: summary.value_counts(
+            clients, schema.TARGET)),
         "corr_age_target": put("corr_age_target", lambda: correlation.correlation(
             clients, "AGE", schema.TARGET)),
     })
-    stats, audit = scans["_stats"], scans["code_audit"]
-    rates, limits = scans["_default_rates"], scans["_limits"]
+    stats, rates, limits = scans["_stats"], scans["_default_rates"], scans["_limits"]
 
+    stored_type = F.coalesce(*(F.when(F.col("feature") == c, F.lit(t)) for c, t in (types or {}).items()), F.col("dtype"))
     derived: dict[str, Callable[[], None]] = {
         "row_count": put("row_count", lambda: stats.limit(1).select("n_rows")),
         "all_null_rows": put("all_null_rows", lambda: stats.limit(1).select(
             F.col("n_all_null").alias("n_rows"))),
         "column_audit": put("column_audit", lambda: stats.select(
-            "feature", "position", "dtype", "n_rows", "n_null")),
-        "target_distribution": put("target_distribution", lambda: audit.where(
-            F.col("feature") == schema.TARGET).select(
-            F.col("value").alias("y"), "n_clients").orderBy(F.desc_nulls_last("y"))),
+            "feature", "position", stored_type.alias("dtype"), "n_rows", "n_null")),
     }
     for name, cols in DESCRIBE.items():
         derived[name] = put(name, lambda cols=cols: stats.where(F.col("feature").isin(*cols)).select(
@@ -171,20 +172,21 @@ def build_reports(spark: SparkSession, clients: DataFrame, code_book: DataFrame,
     return paths
 
 
-def run_report(spark: SparkSession, input_dir: str, output_root: str) -> DataFrame:
+def run_report(spark: SparkSession, input_dir: str, output_root: str, csv_path: str | None = None) -> DataFrame:
     """Write every report of the client file in ``input_dir`` under ``output_root``.
 
+    With ``csv_path`` the client file is read from semicolon-delimited text there instead.
     Fails before writing anything when card_clients lacks one of the 25 columns.
     Returns one row per report: its name and the rows written (counted in one job).
     """
-    raw = read_table(spark, input_dir, "card_clients")
+    raw = scan_client_csv(spark, csv_path) if csv_path else read_table(spark, input_dir, "card_clients")
     schema.require_columns(raw, schema.CLIENT_COLUMNS)
     clients = schema.conform(raw)
     code_book = read_code_book(spark, input_dir)
     root = output_root.rstrip("/")
     run_dir = f"{root}/runs/{uuid.uuid4().hex}"
     positions = {name: i + 1 for i, name in enumerate(raw.columns)}
-    paths = build_reports(spark, clients, code_book, run_dir, positions)
+    paths = build_reports(spark, clients, code_book, run_dir, positions, {f.name: f.dataType.simpleString() for f in raw.schema.fields})
     tagged = [spark.read.parquet(paths[name]).select(F.lit(name).alias("report")) for name in REPORTS]
     counted = dict(reduce(DataFrame.unionByName, tagged).groupBy("report").count().collect())
     counts = [(name, int(counted.get(name, 0))) for name in REPORTS]
@@ -211,9 +213,10 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Write every report of the default-risk profile.")
     parser.add_argument("--input", required=True, help="folder holding card_clients and code_book")
     parser.add_argument("--output", required=True, help="folder to publish the reports under")
+    parser.add_argument("--csv", help="client file as semicolon-delimited text, instead of card_clients")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("credit_default_report").getOrCreate()
-    run_report(spark, args.input, args.output).show(len(REPORTS), truncate=False)
+    run_report(spark, args.input, args.output, args.csv).show(len(REPORTS), truncate=False)
 
 
 if __name__ == "__main__":

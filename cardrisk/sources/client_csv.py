@@ -32,18 +32,23 @@ def write_client_csv(df: DataFrame, path: str, sep: str = DELIMITER) -> None:
 
 def read_client_csv(spark: SparkSession, path: str, sep: str = DELIMITER,
                     infer_schema: bool = True) -> DataFrame:
-    """Read delimited client files and bind the 25 columns by header name.
+    """Read delimited client files and bind the 25 columns by header name, cast to their types.
 
     With ``infer_schema`` the reader makes one extra pass to guess types, like the
     original analysis; without it every field is read as text and cast, which
     avoids that pass on large inputs. Either way, a missing column is an error
     naming it.
     """
-    df = (
+    return schema.conform(scan_client_csv(spark, path, sep, infer_schema))
+
+
+def scan_client_csv(spark: SparkSession, path: str, sep: str = DELIMITER,
+                    infer_schema: bool = True) -> DataFrame:
+    """The delimited text as it is: columns in file order, with inferred types or as text."""
+    return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", infer_schema)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    return schema.conform(df)

@@ -67,3 +67,13 @@ def latest(spark: SparkSession, root: str) -> tuple[int, dict] | None:
     finally:
         stream.close()
     return seq, json.loads(text)
+
+
+def history(spark: SparkSession, root: str, field: str) -> list[str]:
+    """The non-null values of one field over all commits, oldest first.
+
+    Each commit names only what it added, so markers stay small however many there are.
+    """
+    found = spark.read.schema(f"`{field}` string").json(f"{root.rstrip('/')}/{COMMITS}/*.json")
+    rows = found.select(field, "_metadata.file_name").where(f"`{field}` is not null").collect()
+    return [value for value, _ in sorted(rows, key=lambda row: row[1])]

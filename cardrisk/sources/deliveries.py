@@ -29,6 +29,7 @@ LINE_KEYS = ["file_name", "line_no", "received_at"]
 # Line statuses besides the quarantine reasons.
 HEADER = "header"
 LOADED = "loaded"
+WAITING = "waiting"
 
 # Quarantine reasons, in the order they are tested.
 BAD_HEADER = "bad_header"
@@ -42,8 +43,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Accepted spellings of numbers: integers are an optional sign and digits; reals may
 # add a fraction after '.' and an exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-REAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+REAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Deliveries are broadcast to the line scan up to this many; beyond it, shuffle join.
 MAX_BROADCAST_DELIVERIES = 200_000
@@ -65,7 +66,7 @@ class ParsedDeliveries:
 
     @property
     def quarantine(self) -> DataFrame:
-        return self.lines.where(~F.col("status").isin(LOADED, HEADER)).select(
+        return self.lines.where(~F.col("status").isin(LOADED, HEADER, WAITING)).select(
             *LINE_KEYS, "line", F.col("status").alias("reason")
         )
 
@@ -138,7 +139,8 @@ def headers(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def parse(lines: DataFrame, columns: list[str] | None = None,
           max_broadcast: int = MAX_BROADCAST_DELIVERIES,
           header_lines: DataFrame | None = None,
-          n_deliveries: int | None = None) -> ParsedDeliveries:
+          n_deliveries: int | None = None,
+          missing_header: str = BAD_HEADER) -> ParsedDeliveries:
     """Classify every delivered line and type the valid ones.
 
     ``lines`` has file_name, line_no, line and received_at. The result keeps every
@@ -146,7 +148,8 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
     Headers come from the line-1 rows of ``header_lines`` when given (for lines
     whose header arrived earlier), else from ``lines`` itself. ``n_deliveries``,
     when the caller knows a bound on it, saves counting the headers before
-    choosing between a broadcast and a shuffle join.
+    choosing between a broadcast and a shuffle join. Lines of a delivery without any
+    header get the status ``missing_header``; a stream, where it may still arrive, sets WAITING.
     """
     cols = columns or schema.CLIENT_COLUMNS
     types = {c: schema.CLIENT_TYPES.get(c, T.DoubleType()) for c in cols}
@@ -193,7 +196,8 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
         valid = valid & F.get(F.col("_cells"), cols.index(schema.ID)).isNotNull()
 
     status = (
-        F.when(~F.col("_header_ok"), F.lit(BAD_HEADER))
+        F.when(F.col("_header").isNull(), F.lit(missing_header))
+        .when(~F.col("_header_ok"), F.lit(BAD_HEADER))
         .when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("_text").rlike(r"^\s*$"), F.lit(BLANK))
         .when(_strip_bom(F.col("_text")) == F.col("_header"), F.lit(HEADER_REPEAT))

@@ -23,8 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
-from cardrisk.operators.merge import empty_master, overlay, upsert
-from cardrisk.sources.deliveries import empty_loaded
+from cardrisk.operators.merge import base_rows, empty_master, overlay, upsert
 
 # Winner keys are broadcast to the anti-join up to this many (8 bytes each).
 MAX_BROADCAST_KEYS = 2_000_000
@@ -44,7 +43,7 @@ PUBLIC_COLUMNS = [*schema.CLIENT_COLUMNS, "source", "updated_at"]
 
 def initial_state(base: DataFrame, path: str) -> dict:
     """Write the starting snapshot (the client file, one row per ID)."""
-    n = _write(upsert(base, empty_loaded(base.sparkSession), keep_line_no=True), path)
+    n = _write(base_rows(base), path)
     return {"base": path, "n_base": n, "winners": None, "n_winners": 0}
 
 
@@ -63,11 +62,17 @@ def apply_updates(spark: SparkSession, state: dict, loaded: DataFrame,
 
     ``folder(kind)`` returns a new folder name for a written part. Returns the new
     state; nothing already written is changed.
+
+    Updates folded into the base keep their arrival time there, and compete again with
+    new rows of the same IDs: folding changes how rows are stored, never which one wins.
     """
     if state["winners"]:
         previous = spark.read.parquet(state["winners"])
     else:
         previous = empty_master(spark).withColumn("line_no", F.lit(None).cast("bigint"))
+    folded = spark.read.parquet(state["base"]).where(F.col("updated_at").isNotNull())
+    again = folded.join(loaded.select(schema.ID).distinct(), schema.ID, "left_semi")
+    previous = previous.unionByName(again)
     winners_path = folder("winners")
     n_winners = _write(upsert(previous, loaded, keep_line_no=True), winners_path)
     new = {**state, "winners": winners_path, "n_winners": n_winners}

@@ -67,13 +67,13 @@ class ClientFileStream:
             return found[1] | {"seq": found[0]}
         table = merged_table.initial_state(self.base, self._folder("base", 0))
         commits.commit(self.spark, self.root, 0, {
-            **table, "headers": [], "pending": None, "quarantine": [], "batches": [],
+            **table, "headers": [], "pending": None, "quarantine": None, "last_batch": -1,
         })
         return self.state()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.state()
-        if batch_id in st["batches"]:
+        if batch_id <= st["last_batch"]:
             return
         seq = st["seq"] + 1
         # The micro-batch reads a fixed set of arrived files, so it can be read again
@@ -93,13 +93,11 @@ class ClientFileStream:
         header_lines = self._read_all(header_paths)
         pending = self._read_all([st["pending"]] if st["pending"] else [])
         candidates = arrived.unionByName(pending)
-        known = header_lines.select(*parser.DELIVERY_KEYS).distinct()
-        ready = candidates.join(known, parser.DELIVERY_KEYS, "left_semi")
-        waiting = candidates.join(known, parser.DELIVERY_KEYS, "left_anti")
-
-        parsed = parser.parse(ready, header_lines=header_lines, n_deliveries=n_headers).written(
-            self._folder("parsed", seq)
-        )
+        # The parser's own join, salted where headers are too many to broadcast, also finds
+        # the lines that still wait for their header.
+        parsed = parser.parse(candidates, header_lines=header_lines, n_deliveries=n_headers,
+                              missing_header=parser.WAITING).written(self._folder("parsed", seq))
+        waiting = parsed.lines.where(F.col("status") == parser.WAITING).select(*LINE_COLUMNS)
         quarantine_path = self._folder("quarantine", seq)
         parsed.quarantine.write.parquet(quarantine_path)
         pending_path = self._folder("pending", seq)
@@ -112,8 +110,8 @@ class ClientFileStream:
             "headers": header_paths,
             "n_headers": n_headers,
             "pending": pending_path,
-            "quarantine": [*st["quarantine"], quarantine_path],
-            "batches": [*st["batches"], batch_id],
+            "quarantine": quarantine_path,
+            "last_batch": batch_id,
         })
 
     def current(self) -> DataFrame:
@@ -121,7 +119,7 @@ class ClientFileStream:
         return merged_table.read_current(self.spark, self.state())
 
     def quarantine(self) -> DataFrame:
-        paths = self.state()["quarantine"]
+        paths = commits.history(self.spark, self.root, "quarantine")
         if not paths:
             return self.spark.createDataFrame([], "file_name string, line_no bigint, "
                                               "received_at timestamp, line string, reason string")
@@ -148,7 +146,7 @@ class ClientFileStream:
         path = self._folder("quarantine", seq)
         waiting.select(*parser.LINE_KEYS, "line", F.lit(parser.BAD_HEADER).alias("reason")).write.parquet(path)
         payload = {k: v for k, v in st.items() if k != "seq"}
-        payload.update(pending=None, quarantine=[*st["quarantine"], path])
+        payload.update(pending=None, quarantine=path)
         commits.commit(self.spark, self.root, seq, payload)
         return n
 
