@@ -65,7 +65,7 @@ def mixed(docs: DataFrame, most_repeats: float | None = 2.0, entropy: float | No
     place (of the document's block in that repetition) follow. A null source is a source of its
     own; sources without any word are read once; repeated rows count one by one; an empty table stays empty.
     """
-    name = {k: free_name(docs, f"mix_{k}") for k in ("source", "block", "blocks", "words", "tokens", "share", "repeats", "weight", "repetition", "place")}
+    name = {k: free_name(docs, f"mix_{k}") for k in ("source", "block", "blocks", "weight", "turns")}
     c = {k: F.col(f"`{v}`") for k, v in name.items()}
     plan_docs = docs.withColumn(name["source"], F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
@@ -97,12 +97,12 @@ def mixed(docs: DataFrame, most_repeats: float | None = 2.0, entropy: float | No
     dealt = (plan_docs.join(small_or_shuffled(sizes.select(F.col("source").alias(name["source"]), F.col("blocks").alias(name["blocks"]))), name["source"])
              .withColumn(name["block"], F.pmod(spread, c["blocks"]))
              .join(small_or_shuffled(plan.select(F.col("source").alias(name["source"]), F.col("block").alias(name["block"]),
-                                                 F.col("weight").alias(name["weight"]), F.col("turns").alias(name["words"]))), [name["source"], name["block"]])
-             .select(*kept, c["weight"], F.explode(c["words"]).alias(name["words"])))
+                                                 F.col("weight").alias(name["weight"]), F.col("turns").alias(name["turns"]))), [name["source"], name["block"]])
+             .select(*kept, c["weight"], F.explode(c["turns"]).alias(name["turns"])))
     if not details:
         return dealt.select(*kept)
-    return dealt.select(*kept, c["weight"].alias("weight"), F.col(f"`{name['words']}`.repetition").alias("repetition"),
-                        F.col(f"`{name['words']}`.place").alias("place"))
+    return dealt.select(*kept, c["weight"].alias("weight"), F.col(f"`{name['turns']}`.repetition").alias("repetition"),
+                        F.col(f"`{name['turns']}`.place").alias("place"))
 
 
 def mixture_of_documents(spark, tables_dir: str) -> DataFrame:
