@@ -1,14 +1,15 @@
 """Find license notices in documents by conditional compression.
 
-A block of text that could be a notice is compressed alone and with each known notice as a raw dictionary.
-The notice that saves most bytes explains the block best. The best ones are then compared with the block word by
-word, which tells an altered or mistaken notice from a real one.
+A block of text that could hold a notice is compressed alone and with each known notice as a raw dictionary.
+Notices that save bytes are ranked by how many, and compared with the block word by word, which tells an altered or
+mistaken notice from a real one. The next block begins behind the notice found, so a text may hold any number.
 """
 
 from __future__ import annotations
 
 import re
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -30,60 +31,79 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
-#: Every notice has one of these words, and blocks begin around them.
+#: Every notice has one of these words; a block is the text around one of them.
 CUE = re.compile(r"licen[sc]e|permission is|permitted|redistribution", re.IGNORECASE)
 WORD = re.compile(r"[\w-]+(?:\.\d+)*")
-CONFIRMED = 3
+
+
+class Notice(NamedTuple):
+    license: str
+    words: list[str]
+    cues: list[int]  # places of the words at which a cue begins
+    compressor: zstandard.ZstdCompressor
 
 
 class NoticeFinder:
     """The known notices as words and as compression dictionaries."""
 
     def __init__(self, notices=NOTICES, most_changed: float = 0.1):
-        self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
         self.reach = max(len(text) for _, text in notices)
         self.most_changed = most_changed
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.primed = [zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for _, text in notices]
-
-    def blocks(self, text: str):
-        """(begin, end) around cue words, as far as a notice reaches; cues of one notice share a block."""
-        first = last = None
-        for cue in CUE.finditer(text):
-            if first is not None and cue.start() > first + self.reach:
-                yield max(0, first - self.reach), min(len(text), last + self.reach)
-                first = None
-            first, last = cue.start() if first is None else first, cue.end()
-        if first is not None:
-            yield max(0, first - self.reach), min(len(text), last + self.reach)
-
-    def differences(self, words: list[str], block: list[str]) -> tuple[int, int, int]:
-        """Words to delete, insert or replace between a notice and its closest place in the block, and that place."""
-        same = [m for m in SequenceMatcher(None, words, block, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            return len(words), 0, 0
-        begin, end = same[0].b, same[-1].b + same[-1].size
-        return max(len(words), end - begin) - sum(m.size for m in same), begin, end
+        self.notices = []
+        for name, text in notices:
+            words = list(WORD.finditer(text.lower()))
+            self.notices.append(Notice(
+                name, [w.group() for w in words], [k for k, w in enumerate(words) if CUE.match(text, w.start())],
+                zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+                    text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
+
+    def differences(self, notice: Notice, block: list[str], cue: int) -> tuple[int, int, int] | None:
+        """Words changed between a notice and its closest place around the cue word, and that place.
+
+        None if too many are changed, or a number: another version is another license.
+        """
+        allowed = int(self.most_changed * len(notice.words))
+        found = []
+        for own in notice.cues:
+            begin = max(0, cue - own - allowed)
+            near = block[begin:cue - own + len(notice.words) + allowed]
+            same = [m for m in SequenceMatcher(None, notice.words, near, autojunk=False).get_matching_blocks() if m.size]
+            if same:
+                first, last = same[0].b, same[-1].b + same[-1].size
+                changed = max(len(notice.words), last - first) - sum(m.size for m in same)
+                numbers = {w for w in notice.words if w[0].isdigit()}
+                if changed <= allowed and begin + first <= cue < begin + last and numbers <= set(near[first:last]):
+                    found.append((changed, begin + first, begin + last))
+        return min(found, default=None)
 
     def find(self, text: str):
-        """(license, begin, end, bytes saved, changed words) of each notice; notices in one block don't overlap."""
-        for begin, end in self.blocks(text):
-            block = text[begin:end]
+        """(license, begin, end, bytes saved, changed words) of each notice in the order of the text."""
+        done = 0
+        for cue in CUE.finditer(text):
+            if cue.start() < done:
+                continue
+            start = max(done, cue.start() - self.reach)
+            block = text[start:cue.end() + self.reach]
             data = block.encode()
             alone = len(self.plain.compress(data))
-            saved = [alone - len(c.compress(data)) for c in self.primed]
-            words = WORD.findall(block.lower())
-            best = sorted(range(len(saved)), key=lambda k: (-saved[k], k))[:CONFIRMED]
-            taken: list[tuple[int, int]] = []
-            for (changed, first, last), _, k in sorted((self.differences(self.notices[k][1], words), -saved[k], k) for k in best):
-                if changed <= self.most_changed * len(self.notices[k][1]) and all(last <= a or first >= b for a, b in taken):
-                    taken.append((first, last))
-                    yield self.notices[k][0], begin, end, saved[k], changed
+            words = list(WORD.finditer(block))
+            plain = [w.group().lower() for w in words]
+            at = next((k for k, w in enumerate(words) if w.end() > cue.start() - start), len(words))
+            saved = sorted(((alone - len(n.compressor.compress(data)), k) for k, n in enumerate(self.notices)), key=lambda x: (-x[0], x[1]))
+            confirmed = [(place[0], -bytes_, k, place) for bytes_, k in saved if bytes_ > 0 and (place := self.differences(self.notices[k], plain, at))]
+            if confirmed:
+                changed, less, k, (_, first, last) = min(confirmed)
+                done = start + words[last - 1].end()
+                yield self.notices[k].license, start + words[first].start(), done, -less, changed
 
 
 def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
-    """One row per notice found: doc_id, license, block_begin, block_end (characters), saved_bytes, changed_words."""
+    """One row per notice: doc_id, license, begin and end (in characters), saved_bytes and changed_words.
+
+    A notice that a text repeats is found each time. Null and empty texts have none, repeated rows give repeated results,
+    other columns are ignored, and an empty table gives an empty result.
+    """
     def scan(batches):
         finder = NoticeFinder(notices)
         for batch in batches:
@@ -92,11 +112,11 @@ def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(columns[0], pa.int64())), pa.array(columns[1], pa.string()),
                  *(pa.array(c, pa.int64()) for c in columns[2:])],
-                ["doc_id", "license", "block_begin", "block_end", "saved_bytes", "changed_words"])
+                ["doc_id", "license", "begin", "end", "saved_bytes", "changed_words"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.where(F.col("text").rlike(f"(?i){CUE.pattern}")).mapInArrow(
-        scan, "doc_id long, license string, block_begin long, block_end long, saved_bytes long, changed_words long")
+        scan, "doc_id long, license string, begin long, end long, saved_bytes long, changed_words long")
 
 
 def license_notices_in_documents(spark, tables_dir: str) -> DataFrame:

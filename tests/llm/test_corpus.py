@@ -197,11 +197,24 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
 
 def test_license_notices_are_told_apart(spark):
     rows = [(1, "abc\nLicensed under CC BY-NC 4.0.\nLicensed under the Apache License, Version 2.0.\n"), (2, "This work is licensed under the GNU General Public License, version 3."),
-            (3, "a licensed driver"), (4, None), (5, ""), (6, "Licensed under the Apple Licence, Version 9.")]
+            (3, "a licensed driver"), (4, None), (5, ""), (6, "Licensed under the Apple Licence, Version 9."),
+            (7, "This work is licensed under the GNU General Public License, version 7."), (8, "license " * 500)]
     found = license_scan.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "Apache-2.0"), (1, "CC-BY-NC-4.0"), (2, "GPL-3.0")]
 
 
+def test_every_one_of_many_notices_is_found(spark):
+    rng = random.Random(9)
+    order = [rng.choice(license_scan.NOTICES) for _ in range(300)]
+    text, places = "", []
+    for name, notice in order:
+        text += "\n" + " ".join(words(rng, rng.choice([0, 0, 3, 80]))) + "\n"
+        places.append((name, len(text), len(text) + len(notice.rstrip("."))))
+        text += notice
+    found = license_scan.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, r.begin, r.end) for r in found] == places
+
+
 def test_token_totals_follow_changes(spark, docs, scratch_dir):
     before = docs.select("source", "lang", F.lit("v1").alias("tokenizer"), F.length(F.coalesce("text", F.lit(""))).cast("long").alias("tokens"), "doc_id")
     after = before.where("doc_id % 5 != 0").withColumn("tokens", F.col("tokens") + F.when(F.col("doc_id") % 4 == 0, 3).otherwise(0))
