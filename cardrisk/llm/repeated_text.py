@@ -8,6 +8,8 @@ A byte goes if a string of ``length`` bytes that covers it also starts somewhere
 2. Stretches that are equal as a whole are repeated as a whole.
 3. Stretches that share the name but differ, at the ends of repeated passages, are cut out of their
    documents and sorted by suffix. A string is repeated if it also begins a neighbouring suffix.
+4. A passage in very many documents has as many different stretches at its ends, all of one name. These are
+   named once more by inner strings only one byte shorter than ``length``, which hardly any of them share.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ PIECE = 1 << 20
 #: Stretches matched in one task, and symbols sorted at once.
 MATCHED_STRETCHES = 1_000_000
 SORTED_SYMBOLS = 200_000
+#: Different stretches of one name that are sorted together; more are named anew.
+SORTED_KINDS = 1_000
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=U64))
 STRETCH = np.dtype([("name", "<u8"), ("whole", "<u8"), ("doc_id", "<i8"), ("begin", "<i8"), ("count", "<i4"), ("inner", "<i4")])
 
@@ -39,9 +43,8 @@ def _powers(base: int) -> np.ndarray:
 BASE = 0x9E3779B97F4A7C15
 
 
-def stretches(data: np.ndarray, length: int, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
-    """The stretches of strings with a common inner string, in order; doc_id is left at 0."""
-    inner = length * 2 // 3
+def stretches(data: np.ndarray, length: int, inner: int, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
+    """The stretches of strings with a common inner string, of ``inner`` bytes, in order; doc_id is left at 0."""
     width = length - inner + 1
     found = []
     for begin in range(0, max(1, len(data) - length + 1), PIECE - length + 1):
@@ -90,7 +93,7 @@ def _grouped(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.repeat(counts, counts)
 
 
-def _dealt(docs: DataFrame, length: int, n_parts: int) -> DataFrame:
+def _dealt(docs: DataFrame, length: int, inner: int, n_parts: int) -> DataFrame:
     """Stretches packed by the part of their name (part from 0), and spans found repeated on the way (part -1).
 
     Stretches that occur several times in one batch are repeated; two of each are passed on for the others.
@@ -116,7 +119,7 @@ def _dealt(docs: DataFrame, length: int, n_parts: int) -> DataFrame:
         found, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                rows = stretches(np.frombuffer(text.as_buffer(), np.uint8), length, powers, inverses) if text.is_valid else ()
+                rows = stretches(np.frombuffer(text.as_buffer(), np.uint8), length, inner, powers, inverses) if text.is_valid else ()
                 if len(rows):
                     rows["doc_id"] = doc_id
                     found.append(rows)
@@ -143,22 +146,23 @@ def _matched(dealt: DataFrame, length: int) -> DataFrame:
         several[1:] |= same
         several[:-1] |= same
         rows, counts = rows[several], counts[several]
+        _, name, kinds = np.unique(rows["name"], return_inverse=True, return_counts=True)
         none = pa.nulls(spans.num_rows, pa.int64())
-        found = pa.table({"doc_id": spans.column("doc_id"), "begin": spans.column("begin"), "end": spans.column("end"), "name": none, "inner": none, "known": none})
+        found = pa.table({"doc_id": spans.column("doc_id"), "begin": spans.column("begin"), "end": spans.column("end"), "name": none, "inner": none, "known": none, "kinds": none})
         return pa.concat_tables([found, pa.table({
             "doc_id": rows["doc_id"], "begin": rows["begin"], "end": rows["begin"] + rows["count"] + length - 1, "name": rows["name"].view(np.int64),
-            "inner": rows["inner"].astype(np.int64), "known": (counts > 1).astype(np.int64)})])
+            "inner": rows["inner"].astype(np.int64), "known": (counts > 1).astype(np.int64),
+            "kinds": kinds[name].astype(np.int64)})])
 
     return dealt.where("part >= 0").select("part", "rows").groupBy("part").applyInArrow(
-        match, "doc_id long, begin long, end long, name long, inner long, known long")
+        match, "doc_id long, begin long, end long, name long, inner long, known long, kinds long")
 
 
-def repeated_starts(kinds: list[tuple[bytes, int]], length: int) -> list[list[int]]:
+def repeated_starts(kinds: list[tuple[bytes, int]], length: int, inner: int) -> list[list[int]]:
     """For stretches (bytes, place of the inner string): the starts of strings that another stretch has as well.
 
     The inner string, equal in all that are compared, is one symbol, so suffixes differ only around it.
     """
-    inner = length * 2 // 3
     names: dict[bytes, int] = {}
     symbols, begins = [], []
     for data, at in kinds:
@@ -185,7 +189,7 @@ def repeated_starts(kinds: list[tuple[bytes, int]], length: int) -> list[list[in
     return found
 
 
-def _resolved(kinds: DataFrame, length: int) -> DataFrame:
+def _resolved(kinds: DataFrame, length: int, inner: int) -> DataFrame:
     """Spans of repeated strings in stretches that share their inner string but differ as a whole."""
     def resolve(table: pa.Table) -> pa.Table:
         rows = table.select(["name", "doc_id", "begin", "inner", "known", "data"]).sort_by("name").to_pylist()
@@ -196,7 +200,7 @@ def _resolved(kinds: DataFrame, length: int) -> DataFrame:
                 held += len(rows[end]["data"]) - length // 2
                 end += 1
             chunk = rows[k:end]
-            for row, starts in zip(chunk, repeated_starts([(r["data"], r["inner"]) for r in chunk], length)):
+            for row, starts in zip(chunk, repeated_starts([(r["data"], r["inner"]) for r in chunk], length, inner)):
                 if starts and not row["known"]:
                     edges = np.flatnonzero(np.diff(starts) > 1)
                     firsts, lasts = [0, *(edges + 1)], [*edges, len(starts) - 1]
@@ -207,6 +211,28 @@ def _resolved(kinds: DataFrame, length: int) -> DataFrame:
     return kinds.groupBy("part").applyInArrow(resolve, "doc_id long, begin long, end long")
 
 
+def repeated_spans(docs: DataFrame, length: int, inner: int) -> DataFrame:
+    """Spans (doc_id, begin, end) that cover every repeated string; they may overlap. One row per doc_id, or copies."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + size // ((length - inner + 1) // 2 * MATCHED_STRETCHES))
+    dealt = stored(_dealt(docs, length, inner, parts), "stretches")
+    matched = stored(_matched(dealt, length), "matched-stretches")
+    cuts = matched.where("name is not null").groupBy("doc_id").agg(
+        F.collect_list(F.struct("name", "begin", "end", "inner", "known", "kinds")).alias("cuts"))
+    pieces = docs.join(cuts, "doc_id").select("doc_id", F.explode("cuts").alias("cut"), "text").select(
+        F.expr(f"cast(pmod(cut.name, {parts}) as int)").alias("part"), "doc_id", "cut.name", "cut.begin", "cut.inner", "cut.known", "cut.kinds",
+        F.expr("substring(text, cast(cut.begin + 1 as int), cast(cut.end - cut.begin as int))").alias("data"))
+    found = matched.where("name is null").select("doc_id", "begin", "end").unionByName(dealt.where("part < 0").select("doc_id", "begin", "end"))
+    crowded = F.col("kinds") > SORTED_KINDS
+    if inner == length - 1 or matched.where(crowded).isEmpty():
+        return found.unionByName(_resolved(pieces, length, inner))
+    places = stored(pieces.where(crowded).select(F.monotonically_increasing_id().alias("piece"), "doc_id", F.col("begin").alias("offset"), "data"), "crowded-stretches")
+    finer = repeated_spans(places.select(F.col("piece").alias("doc_id"), F.col("data").alias("text")), length, length - 1)
+    finer = finer.withColumnRenamed("doc_id", "piece").join(places.drop("data"), "piece")
+    return found.unionByName(_resolved(pieces.where(~crowded), length, inner)).unionByName(
+        finer.select("doc_id", (F.col("begin") + F.col("offset")).alias("begin"), (F.col("end") + F.col("offset")).alias("end")))
+
+
 def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the remaining bytes).
 
@@ -214,18 +240,8 @@ def without_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     ``length`` bytes keep all, and rows without a doc_id are left out. Rows may be repeated, in which case they are
     copies of each other, but one doc_id must not stand for different texts. An empty table gives an empty result.
     """
-    spark = docs.sparkSession
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // (length // 6 * MATCHED_STRETCHES))
-    dealt = stored(_dealt(docs, length, parts), "stretches")
-    matched = stored(_matched(dealt, length), "matched-stretches")
-    cuts = matched.where("name is not null").groupBy("doc_id").agg(F.collect_list(F.struct("name", "begin", "end", "inner", "known")).alias("cuts"))
-    pieces = docs.join(cuts, "doc_id").select("doc_id", F.explode("cuts").alias("cut"), "text").select(
-        F.expr(f"cast(pmod(cut.name, {parts}) as int)").alias("part"), "doc_id", "cut.name", "cut.begin", "cut.inner", "cut.known",
-        F.expr("substring(text, cast(cut.begin + 1 as int), cast(cut.end - cut.begin as int))").alias("data"))
-    spans = (_resolved(pieces, length).unionByName(matched.where("name is null").select("doc_id", "begin", "end"))
-             .unionByName(dealt.where("part < 0").select("doc_id", "begin", "end")))
+    spans = repeated_spans(docs, length, inner=length * 2 // 3)
     removed = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "repeated-spans")
 
     def cut(batches):

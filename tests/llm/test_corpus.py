@@ -87,9 +87,10 @@ def test_suffix_order_matches_sorting():
         assert suffix_order(symbols) == sorted(range(len(symbols)), key=lambda i: symbols[i:])
 
 
-@pytest.mark.parametrize("length, piece", [(60, 1 << 20), (200, 1 << 10)])
-def test_repeated_text_matches_every_window(docs, texts, length, piece, monkeypatch):
+@pytest.mark.parametrize("length, piece, kinds", [(60, 1 << 20, 1000), (200, 1 << 10, 1000), (60, 1 << 20, 2)])
+def test_repeated_text_matches_every_window(docs, texts, length, piece, kinds, monkeypatch):
     monkeypatch.setattr(repeated_text, "PIECE", piece)
+    monkeypatch.setattr(repeated_text, "SORTED_KINDS", kinds)  # a small limit names the ends of shared passages anew
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[k:k + length] for d in data for k in range(len(d) - length + 1))
     got = {r.doc_id: r for r in repeated_text.without_repeated_text(docs, length).collect()}
