@@ -9,7 +9,7 @@ A byte goes if a string of ``length`` bytes that covers it also starts somewhere
 3. Stretches that share the name but differ, at the ends of repeated passages, are cut out of their
    documents and sorted by suffix. A string is repeated if it also begins a neighbouring suffix.
 4. A passage in very many documents has as many different stretches at its ends, all of one name. These are
-   named once more by inner strings only one byte shorter than ``length``, which hardly any of them share.
+   named anew by longer inner strings, at last only one byte shorter than ``length``, which few of them share.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ PIECE = 1 << 20
 MATCHED_STRETCHES = 1_000_000
 SORTED_SYMBOLS = 200_000
 #: Different stretches of one name that are sorted together; more are named anew.
-SORTED_KINDS = 1_000
+SORTED_KINDS = 2_000
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=U64))
 STRETCH = np.dtype([("name", "<u8"), ("whole", "<u8"), ("doc_id", "<i8"), ("begin", "<i8"), ("count", "<i4"), ("inner", "<i4")])
 
@@ -227,7 +227,7 @@ def repeated_spans(docs: DataFrame, length: int, inner: int) -> DataFrame:
     if inner == length - 1 or matched.where(crowded).isEmpty():
         return found.unionByName(_resolved(pieces, length, inner))
     places = stored(pieces.where(crowded).select(F.monotonically_increasing_id().alias("piece"), "doc_id", F.col("begin").alias("offset"), "data"), "crowded-stretches")
-    finer = repeated_spans(places.select(F.col("piece").alias("doc_id"), F.col("data").alias("text")), length, length - 1)
+    finer = repeated_spans(places.select(F.col("piece").alias("doc_id"), F.col("data").alias("text")), length, length - max(1, (length - inner) // 10))
     finer = finer.withColumnRenamed("doc_id", "piece").join(places.drop("data"), "piece")
     return found.unionByName(_resolved(pieces.where(~crowded), length, inner)).unionByName(
         finer.select("doc_id", (F.col("begin") + F.col("offset")).alias("begin"), (F.col("end") + F.col("offset")).alias("end")))
