@@ -102,7 +102,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     """One row per document and benchmark item found in it: doc_id, item_id, n_shared, n_item and containment.
 
     An item is found if the document has at least the share ``containment`` of its distinct
-    five-word shingles, wherever they stand; case and punctuation do not count. A shorter item is one
+    five-word shingles standing together, in any order; case and punctuation do not count. A shorter item is one
     shingle, which only an equally short document can hold. Null and empty texts hold nothing, items
     without an id or words are passed over, repeated rows give repeated results, and either
     table may be empty.

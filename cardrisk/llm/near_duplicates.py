@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.hashing import mixed, shingle_set
 from cardrisk.llm.overlap_groups import TokenGroups
-from cardrisk.llm.storage import read_table, small_or_shuffled, stored
+from cardrisk.llm.storage import free_name, read_table, small_or_shuffled, stored
 
 #: Shingle hashes that one task counts, and that one task of the final comparison holds.
 COUNTED_SHINGLES = 2_000_000
@@ -191,9 +191,10 @@ def distinct_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     Rows that repeat a doc_id count as copies, of which one stays; rows without a doc_id all stay, as nothing names them.
     """
     classes = near_duplicate_classes(docs, words, percent)
+    name = free_name(docs, "extra_id")
     extra = stored(classes.groupBy("doc_id").agg(F.max(F.col("doc_id") != F.col("component_id")).alias("later"), F.count("*").alias("n"))
-                   .where("later or n > 1").select(F.col("doc_id").alias("extra_id"), "later"), "near-duplicates")
-    kept = docs.join(small_or_shuffled(extra.where("later").select("extra_id")), F.col("doc_id") == F.col("extra_id"), "left_anti")
-    repeated = small_or_shuffled(extra.where("not later").select("extra_id"))
-    single = kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_anti")
-    return single.unionByName(kept.join(repeated, F.col("doc_id") == F.col("extra_id"), "left_semi").dropDuplicates(["doc_id"]))
+                   .where("later or n > 1").select(F.col("doc_id").alias(name), "later"), "near-duplicates")
+    same = F.col("doc_id") == F.col(name)
+    kept = docs.join(small_or_shuffled(extra.where("later").select(name)), same, "left_anti")
+    repeated = small_or_shuffled(extra.where("not later").select(name))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
