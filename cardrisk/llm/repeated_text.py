@@ -222,6 +222,7 @@ def repeated_spans(docs: DataFrame, length: int, inner: int) -> DataFrame:
     pieces = docs.join(cuts, "doc_id").select("doc_id", F.explode("cuts").alias("cut"), "text").select(
         F.expr(f"cast(pmod(cut.name, {parts}) as int)").alias("part"), "doc_id", "cut.name", "cut.begin", "cut.inner", "cut.known", "cut.kinds",
         F.expr("substring(text, cast(cut.begin + 1 as int), cast(cut.end - cut.begin as int))").alias("data"))
+    pieces = stored(pieces, "cut-stretches")  # read twice, while the texts are shuffled once
     found = matched.where("name is null").select("doc_id", "begin", "end").unionByName(dealt.where("part < 0").select("doc_id", "begin", "end"))
     crowded = F.col("kinds") > SORTED_KINDS
     if inner == length - 1 or matched.where(crowded).isEmpty():
