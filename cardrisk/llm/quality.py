@@ -96,18 +96,22 @@ def fit(measured: np.ndarray, good: np.ndarray, penalty: float = 1e-4) -> Qualit
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on a bounded sample of labelled documents (FITTED_DOCUMENTS, in the order of a hash of doc_id)."""
+    """Fit on a bounded sample of labelled documents (FITTED_DOCUMENTS, in the order of a hash of doc_id).
+
+    Rows that repeat a doc_id count once, however many they are.
+    """
     labels = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(FITTED_DOCUMENTS)
 
     def measure(batches):
         for batch in batches:
             found = [features(text.as_py()).tolist() for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(found, pa.list_(pa.float64()))], ["quality", "measured"])
+            yield batch.drop_columns(["text"]).append_column("measured", pa.array(found, pa.list_(pa.float64())))
 
     rows = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select(F.col("quality").cast("int").alias("quality"), "text")
-            .mapInArrow(measure, "quality int, measured array<double>").toPandas())
+            .select(F.xxhash64("doc_id").alias("document"), F.col("quality").cast("int").alias("quality"), "text")
+            .mapInArrow(measure, "document long, quality int, measured array<double>")
+            .groupBy("document").agg(F.min("quality").alias("quality"), F.min("measured").alias("measured")).toPandas())
     if rows.empty:
         return QualityModel(np.zeros(N_FEATURES), -5.0)
     rows = rows.assign(key=rows.measured.map(tuple)).sort_values(["quality", "key"])  # the same model from any order of rows

@@ -240,6 +240,13 @@ def test_quality_of_held_out_documents(spark):
     assert sum(r.predicted == r.quality for r in held_out) >= 0.97 * len(held_out)
 
 
+def test_quality_model_counts_repeated_rows_once(spark):
+    rows = [(1, "A plain sentence, as people write it."), (2, "%% ## 77 77 77 77"), (3, "Another one that reads well."), (4, "@@ 1 1 1 1 1")]
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 1), (4, 0)], "doc_id long, quality int")
+    once, often = (quality.train(spark.createDataFrame(r, "doc_id long, text string"), labels) for r in (rows, rows + rows[:1] * 50))
+    assert (once.weights == often.weights).all() and once.threshold == often.threshold
+
+
 def test_quality_of_odd_texts(spark, docs):
     model = quality.train(docs, spark.createDataFrame([(1, 1), (2, 0), (3, None), (None, 1)], "doc_id long, quality int"))
     assert quality.scored(docs, model).where("quality_score between 0 and 1").count() == docs.count()
