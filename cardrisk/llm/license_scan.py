@@ -1,14 +1,17 @@
 """Find license notices in documents by conditional compression.
 
-A block of text that could hold a notice is compressed alone and with each known notice as a raw dictionary.
-Notices that save bytes are ranked by how many, and compared with the block word by word, which tells an altered or
-mistaken notice from a real one. The next block begins behind the notice found, so a text may hold any number.
+A notice either names its license or repeats a standard text. Names tell licenses and their versions apart, whatever the
+wording around them. Stretches of standard texts are found by their five-word shingles; a stretch that does not say its
+name has the license whose text and the stretch compress best with each other as dictionary. A text may hold any number
+of notices.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from difflib import SequenceMatcher
+from importlib.resources import files
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,96 +19,205 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.llm.license_names import named_licenses
 from cardrisk.llm.storage import read_table
 
-#: Notices by license identifier.
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+#: Usual short notices by license identifier.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", 2)),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", 3)),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", 2.1)),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", 3)),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", 3)),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("all rights reserved", "All rights reserved."),
 )
-#: Every notice has one of these words; a block is the text around one of them.
-CUE = re.compile(r"licen[sc]e|permission is|permitted|redistribution", re.IGNORECASE)
+#: Every notice has one of these.
+CUE = re.compile(
+    r"licen[sc]e|permission|redistribution|rights\s+(?:are\s+)?reserved|unencumbered|GPL|GFDL|MPL|EPL|BSD|BSL|CC0|CC[\s_-]+BY|Creative\s*Commons"
+    r"|Apache|under\s+(?:the\s+)?(?:terms\s+of\s+)?(?:the\s+)?(?:MIT|ISC|zlib)\b", re.IGNORECASE)
 WORD = re.compile(r"[\w-]+(?:\.\d+)*")
+#: Between words of different sentences or paragraphs.
+BREAK = re.compile(r"[.!?;]['\")]*\s|\n\s*\n")
+COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)", re.IGNORECASE)
+SHINGLE = 5
+#: Words that may differ at one place of a standard text, and by how many its length there may change.
+GAP, SHIFT = 60, 12
+#: Fewer shingles than these are common turns of phrase; of a text that says its name, a short notice, which the name finds.
+LEAST_SHINGLES, LEAST_OF_NAMED = 8, 60
+
+
+def standard_texts() -> list[tuple[str, str]]:
+    """The full texts of common licenses."""
+    return [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in sorted(
+        files("cardrisk.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")]
 
 
 class Notice(NamedTuple):
     license: str
-    words: list[str]
-    cues: list[int]  # places of the words at which a cue begins
-    compressor: zstandard.ZstdCompressor
+    begin: int  # in words
+    end: int
+    known: int  # the closest known wording
+    changed: int  # words that it lacks
+
+
+def compressor(text: str | None = None) -> zstandard.ZstdCompressor:
+    if text is None:
+        return zstandard.ZstdCompressor(level=3, write_content_size=False)
+    return zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
+        text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
 
 
 class NoticeFinder:
-    """The known notices as words and as compression dictionaries."""
-
-    def __init__(self, notices=NOTICES, most_changed: float = 0.1):
-        self.reach = max(len(text) for _, text in notices)
-        self.most_changed = most_changed
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
-        self.notices = []
-        for name, text in notices:
-            words = list(WORD.finditer(text.lower()))
-            self.notices.append(Notice(
-                name, [w.group() for w in words], [k for k, w in enumerate(words) if CUE.match(text, w.start())],
-                zstandard.ZstdCompressor(level=3, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-                    text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
-
-    def differences(self, notice: Notice, block: list[str], cue: int) -> tuple[int, int, int] | None:
-        """Words changed between a notice and its closest place around the cue word, and that place.
-
-        None if too many are changed, or a number: another version is another license.
-        """
-        allowed = int(self.most_changed * len(notice.words))
+    """The known wordings as words, as shingles and as compression dictionaries."""
+
+    def __init__(self, notices=NOTICES, texts=()):
+        self.known = [*notices, *texts]
+        self.plain = compressor()
+        self.compressors = [compressor(text) for _, text in self.known]
+        self.words = [[w.lower() for w in WORD.findall(text)] for _, text in self.known]
+        self.short = range(len(notices))
+        self.usual = {w for k in self.short for w in self.words[k]}
+        self.named = [any(named_licenses(text)) for _, text in self.known]
+        self.places = defaultdict(list)
+        for k, words in enumerate(self.words):
+            if k >= len(notices) or not self.named[k]:
+                for place in range(len(words) - SHINGLE + 1):
+                    self.places[tuple(words[place:place + SHINGLE])].append((k, place))
+
+    def stretches(self, words: list[str]) -> list[tuple[int, int, int, int, int]]:
+        """(shingles, begin, end, known wording, changed words) of each run that follows a known wording."""
+        runs, done = defaultdict(list), []
+        for at in range(len(words) - SHINGLE + 1):
+            for k, place in self.places.get(tuple(words[at:at + SHINGLE]), ()):
+                live = []
+                for run in runs[k]:
+                    (live if at - run[3] <= GAP else done).append(run)
+                near = [r for r in live if at > r[3] and 0 < place - r[4] <= GAP and abs((at - r[3]) - (place - r[4])) <= SHIFT]
+                if near:
+                    run = min(near, key=lambda r: (abs((at - r[3]) - (place - r[4])), -r[0]))
+                    run[5] += max(0, at - run[3] - SHINGLE)
+                    run[0], run[3], run[4] = run[0] + 1, at, place
+                else:
+                    live.append([1, at, k, at, place, 0])
+                runs[k] = live
+        done += [run for live in runs.values() for run in live]
+        return [(n, begin, last + SHINGLE, k, changed) for n, begin, k, last, _, changed in done
+                if n >= (LEAST_OF_NAMED if self.named[k] else LEAST_SHINGLES)]
+
+    def distance(self, text: str, k: int) -> int:
+        """Bytes that the text and a known wording need when each is compressed with the other at hand."""
+        return len(self.compressors[k].compress(text.encode())) + len(compressor(text).compress(self.known[k][1].encode()))
+
+    def standard(self, text: str, spans: list, words: list[str], names: list) -> list[Notice]:
+        """The stretches of standard texts; the name at the head of one decides, or else the closest wording."""
         found = []
-        for own in notice.cues:
-            begin = max(0, cue - own - allowed)
-            near = block[begin:cue - own + len(notice.words) + allowed]
-            same = [m for m in SequenceMatcher(None, notice.words, near, autojunk=False).get_matching_blocks() if m.size]
-            if same:
-                first, last = same[0].b, same[-1].b + same[-1].size
-                changed = max(len(notice.words), last - first) - sum(m.size for m in same)
-                numbers = {w for w in notice.words if w[0].isdigit()}
-                if changed <= allowed and begin + first <= cue < begin + last and numbers <= set(near[first:last]):
-                    found.append((changed, begin + first, begin + last))
-        return min(found, default=None)
+        runs = sorted(self.stretches(words), key=lambda r: (-r[0], r[1], r[3]))
+        for n, begin, end, _, _ in runs:
+            if any(begin < f.end and f.begin < end for f in found) or not CUE.search(text, spans[begin][0], spans[end - 1][1]):
+                continue
+            rivals = [r for r in runs if r[0] >= 0.8 * n and r[1] < end and begin < r[2]]
+            stretch = text[spans[begin][0]:spans[end - 1][1]]
+            _, begin, end, k, changed = min(rivals, key=lambda r: (self.distance(stretch, r[3]), r[3])) if len(rivals) > 1 else rivals[0]
+            head = [(name, first) for name, first, last in names if begin < last and first < min(end, begin + GAP) and name[-1].isdigit()]
+            name, first = head[0] if head else (self.known[k][0], begin)
+            found.append(Notice(name, min(begin, first), end, k, changed))
+        return found
+
+    def preface(self, text: str, begin: int, names: list) -> int:
+        """Where the title and copyright lines right above a standard text begin."""
+        top, reserved = begin, None
+        at = text.rfind("\n", 0, begin) + 1
+        if text[at:begin].strip(" \t#*/;-"):
+            return begin
+        while at > 0:
+            above = text.rfind("\n", 0, at - 1) + 1
+            line = text[above:at].strip(" \t\r\n#*/;-")
+            title = any(above <= first and last <= at and len(WORD.findall(line)) <= len(WORD.findall(text[first:last])) + 2
+                        and name != "all rights reserved" and not line.endswith(".") for name, first, last in names)
+            if COPYRIGHT.match(line) or title:
+                top = above + text[above:at].index(line)
+            elif line and not (reserved is None and line.lower().rstrip(".") == "all rights reserved"):
+                break
+            elif line:
+                reserved = above
+            if title:
+                break
+            at = above
+        return top
 
     def find(self, text: str):
         """(license, begin, end, bytes saved, changed words) of each notice in the order of the text."""
-        done = 0
-        for cue in CUE.finditer(text):
-            if cue.start() < done:
-                continue
-            start = max(done, cue.start() - self.reach)
-            block = text[start:cue.end() + self.reach]
-            data = block.encode()
-            alone = len(self.plain.compress(data))
-            words = list(WORD.finditer(block))
-            plain = [w.group().lower() for w in words]
-            at = next((k for k, w in enumerate(words) if w.end() > cue.start() - start), len(words))
-            saved = sorted(((alone - len(n.compressor.compress(data)), k) for k, n in enumerate(self.notices)), key=lambda x: (-x[0], x[1]))
-            confirmed = [(place[0], -bytes_, k, place) for bytes_, k in saved if bytes_ > 0 and (place := self.differences(self.notices[k], plain, at))]
-            if confirmed:
-                changed, less, k, (_, first, last) = min(confirmed)
-                done = start + words[last - 1].end()
-                yield self.notices[k].license, start + words[first].start(), done, -less, changed
+        spans = [w.span() for w in WORD.finditer(text)]
+        words = [text[a:b].lower() for a, b in spans]
+        starts = {a: k for k, (a, _) in enumerate(spans)}
+        named = list(named_licenses(text))
+        at_word, k = [], 0
+        for name, begin, end in named:
+            while k < len(spans) and spans[k][1] <= begin:
+                k += 1
+            last = k
+            while last < len(spans) and spans[last][0] < end:
+                last += 1
+            at_word.append((name, k, last))
+        notices = []
+        for n in self.standard(text, spans, words, at_word):
+            begin = self.preface(text, spans[n.begin][0], named)
+            notices.append(n._replace(begin=starts.get(begin, n.begin)))
+        taken = sorted((n.begin, n.end) for n in notices)
+        free = [x for x in at_word if not any(a < x[2] and x[1] < b for a, b in taken)]
+        edges = sorted([*taken, *((a, b) for _, a, b in free)])
+        low, here = 0, 0
+        for name, begin, end in free:
+            while edges[here] != (begin, end):
+                low, here = max(low, edges[here][1]), here + 1
+            high = edges[here + 1][0] if here + 1 < len(edges) else len(words)
+            while begin > low and words[begin - 1] in self.usual and not BREAK.search(text, spans[begin - 1][1], spans[begin][0]):
+                begin -= 1
+            while end < high and words[end] in self.usual and not BREAK.search(text, spans[end - 1][1], spans[end][0]):
+                end += 1
+            low = end
+            notices.append(Notice(name, begin, end, -1, 0))
+        notices.sort(key=lambda n: n.begin)
+        for n, following in zip(notices, [*notices[1:], None]):
+            first, last = spans[n.begin][0], spans[n.end - 1][1]
+            if following and n.license == "all rights reserved" and not text[last:spans[following.begin][0]].strip(" \t\r\n.#*/;-") \
+                    and COPYRIGHT.match(text, text.rfind("\n", 0, first) + 1):
+                continue  # the copyright line of the notice below it
+            data = text[first:last].encode()
+            k, changed = n.known, n.changed
+            if k < 0:
+                own = [k for k in self.short if self.known[k][0] == n.license] or self.short
+                k = min(own, key=lambda k: (len(self.compressors[k].compress(data)), k))
+                same = SequenceMatcher(None, self.words[k], words[n.begin:n.end], autojunk=False).get_matching_blocks()
+                changed = n.end - n.begin - sum(m.size for m in same)
+            yield n.license, first, last, len(self.plain.compress(data)) - len(self.compressors[k].compress(data)), changed
 
 
 def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
     """One row per notice: doc_id, license, begin and end (in characters), saved_bytes and changed_words.
 
+    The last two compare the notice with its closest known wording. A name without a version gives the family, such as GPL.
     A notice that a text repeats is found each time. Null and empty texts have none, repeated rows give repeated results,
     other columns are ignored, and an empty table gives an empty result.
     """
+    texts = standard_texts()
+
     def scan(batches):
-        finder = NoticeFinder(notices)
+        finder = NoticeFinder(notices, texts)
         for batch in batches:
             found = [(k, *hit) for k, text in enumerate(batch.column("text").to_pylist()) for hit in finder.find(text)]
             columns = list(zip(*found)) or [()] * 6
@@ -114,8 +226,8 @@ def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
                  *(pa.array(c, pa.int64()) for c in columns[2:])],
                 ["doc_id", "license", "begin", "end", "saved_bytes", "changed_words"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.where(F.col("text").rlike(f"(?i){CUE.pattern}")).mapInArrow(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.where(F.col("text").rlike(f"(?i){CUE.pattern}")).mapInArrow(
         scan, "doc_id long, license string, begin long, end long, saved_bytes long, changed_words long")
 
 

@@ -216,6 +216,30 @@ def test_every_one_of_many_notices_is_found(spark):
     assert [(r.license, r.begin, r.end) for r in found] == places
 
 
+@pytest.mark.parametrize("license, notice", [
+    ("MIT", "Licensed under the MIT License"), ("Apache-2.0", "Apache License 2.0"), ("BSD-2-Clause", "the 2-clause BSD license"),
+    ("GPL-3.0", license_scan.GNU_HEADER.format("General Public License", 3)), ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."), ("GPL", "released under the GNU GPL"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."), ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0"), ("all rights reserved", "Copyright 2020 A. Person. All rights reserved."),
+])
+def test_usual_notices_in_other_words(license, notice):
+    assert [hit[0] for hit in license_scan.NoticeFinder().find(f"Some words.\n{notice}\nMore words.")] == [license]
+
+
+def test_a_standard_text_is_one_notice():
+    texts = license_scan.standard_texts()
+    finder = license_scan.NoticeFinder(texts=texts)
+    for license, text in texts:
+        (found, begin, end, *_), = finder.find(f"Some words.\n\nCopyright (c) 2020 A. Person. All rights reserved.\n\n{text}\n\nMore words.")
+        assert found == license and end - begin > 0.95 * len(text)
+
+
+def test_notices_side_by_side_do_not_overlap():
+    hits = list(license_scan.NoticeFinder().find("Licensed under Apache-2.0 OR MIT, at your option."))
+    assert [h[0] for h in hits] == ["Apache-2.0", "MIT"] and hits[0][2] <= hits[1][1]
+
+
 def test_token_totals_follow_changes(spark, docs, scratch_dir):
     before = docs.select("source", "lang", F.lit("v1").alias("tokenizer"), F.length(F.coalesce("text", F.lit(""))).cast("long").alias("tokens"), "doc_id")
     after = before.where("doc_id % 5 != 0").withColumn("tokens", F.col("tokens") + F.when(F.col("doc_id") % 4 == 0, 3).otherwise(0))
