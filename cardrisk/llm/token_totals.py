@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -96,11 +97,12 @@ class TokenTotals:
         return folder
 
 
-def token_totals_of_documents(spark, tables_dir: str, tokenizer: str = "byte_bpe_50k.tiktoken", tokenizers_dir: str | None = None) -> DataFrame:
-    """Totals after all documents arrived as the first batch; ``tokenizers_dir`` defaults to $TOKENIZER_DIR."""
-    with open(os.path.join(tokenizers_dir or os.environ["TOKENIZER_DIR"], tokenizer), "rb") as file:
-        ranks = file.read()
-    counts = token_counts(read_table(spark, tables_dir, "documents"), ranks, tokenizer.partition(".")[0])
-    totals = TokenTotals(spark, fresh_folder(spark, "token-rollup"))
-    totals.apply(1, changes(None, counts))
-    return totals.read()
+def token_counts_of_documents(spark, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
+    """Token counts of all documents by every tokenizer whose rank file is in ``tokenizers_dir``, by default $TOKENIZER_DIR."""
+    folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
+    docs = read_table(spark, tables_dir, "documents")
+    counts = []
+    for name in sorted(n for n in os.listdir(folder) if n.endswith(".tiktoken")):
+        with open(os.path.join(folder, name), "rb") as file:
+            counts.append(token_counts(docs, file.read(), name.removesuffix(".tiktoken")))
+    return reduce(DataFrame.unionByName, counts)
