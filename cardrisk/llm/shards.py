@@ -1,11 +1,10 @@
-"""Deal documents into shards by a hierarchical weighted hash tree.
-
-Shards hang under racks and racks under regions. Each document draws a number for every shard
-from a hash of its id and the shard's name, scaled by the shard's weight; the smallest draw under a
-rack is the rack's draw, and likewise for regions. That makes a node's chance proportional to its
-weight. A document descends from the region to the rack to the shard with the smallest draw. A
-change of weights changes only the draws on the paths to the shards concerned, so documents move only
-into subtrees that gain weight and out of those that lose it.
+"""Deal documents into weighted shards so that few move when shards change.
+
+Each document draws a number for every shard from a hash of its id and the shard's name, scaled by the shard's weight,
+and goes to the shard with the smallest draw. That makes a shard's chance proportional to its weight. The draws are
+compared by rack and region, which gives the same shard as comparing them all at once (weighted rendezvous hashing).
+A change of weights changes only the draws of the shards concerned, so documents move only into shards that gain weight
+and out of those that lose it.
 """
 
 from __future__ import annotations
