@@ -103,14 +103,17 @@ class ArchiveFile:
 
 
 def _range_ends(pages: DataFrame, range_bytes: int) -> np.ndarray:
-    """Ids at which a new range begins, from the pages whose ids have the smallest hashes: a sample that is always the same."""
-    total = pages.agg(F.sum(F.octet_length("payload") + 500)).first()[0] or 0
-    n = max(1, -(-total // range_bytes), min(FEW_RANGES, total // SMALL_RANGE))
-    rows = pages.select("page_id", F.octet_length("payload").alias("size")).orderBy(F.xxhash64("page_id"), "page_id", "size").limit(SAMPLED * n).collect() if n > 1 else []
-    rows = sorted((row.page_id, row.size + 500) for row in rows)
-    reached = np.cumsum([size for _, size in rows])
-    ends = np.searchsorted(reached, reached[-1] * np.arange(1, n) / n) if rows else []
-    return np.unique(np.array([rows[k][0] for k in ends], np.int64))
+    """Ids at which a new range begins, from a sample of pages by the hashes of their ids, which is always the same."""
+    size = F.octet_length("payload") + 500
+    rows, total = pages.agg(F.count("*"), F.sum(size)).first()
+    n = max(1, -(-(total or 0) // range_bytes), min(FEW_RANGES, (total or 0) // SMALL_RANGE))
+    if n == 1:
+        return np.empty(0, np.int64)
+    chance = F.shiftrightunsigned(F.xxhash64("page_id"), 11) / float(1 << 53)
+    sample = sorted(pages.where(chance <= SAMPLED * n / rows).groupBy("page_id").agg(F.sum(size)).collect())
+    reached = np.cumsum([size for _, size in sample])
+    ends = np.searchsorted(reached, reached[-1] * np.arange(1, n) / n) if sample else []
+    return np.unique(np.array([sample[k][0] for k in ends], np.int64))
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = 256 << 20, date: str = "1970-01-01T00:00:00Z") -> None:
