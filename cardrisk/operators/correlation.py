@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
@@ -89,3 +91,35 @@ def target_correlations(df: DataFrame, features: list[str], target: str) -> Data
     )
     corr = with_every_key(long.groupBy("feature").agg(pearson("value", "_y").alias("corr")), [(c,) for c in features], ["feature"])
     return corr.withColumn("rank", rank_desc(F.abs(F.col("corr"))))
+
+
+#: A column whose fit on the others leaves less than this share of its variance has nothing of its own.
+LEAST_LEFT = 1e-9
+
+
+def _left_over(matrix: np.ndarray, a: int, b: int) -> float | None:
+    """Correlation of two columns once all others are held fixed, from the matrix of all correlations."""
+    pair, others = [a, b], [k for k in range(len(matrix)) if k not in (a, b)]
+    left = matrix[np.ix_(pair, pair)]
+    if others:
+        between = matrix[np.ix_(others, pair)]
+        left = left - between.T @ np.linalg.lstsq(matrix[np.ix_(others, others)], between, rcond=1e-12)[0]
+    if left[0, 0] < LEAST_LEFT or left[1, 1] < LEAST_LEFT:
+        return None
+    return float(np.clip(left[0, 1] / math.sqrt(left[0, 0] * left[1, 1]), -1.0, 1.0))
+
+
+def partial_correlations(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Each pair of columns with its plain correlation and the one that remains once all other columns are held fixed.
+
+    Over the rows with every column. The regressions need only the matrix of correlations, k x k numbers that one
+    distributed pass sums up. Constant columns have no correlation and are left out of the others' regressions.
+    """
+    complete = df.dropna(how="any", subset=columns)
+    values = _matrix_values(complete, columns) if len(complete.take(2)) == 2 else [[None] * len(columns) for _ in columns]
+    varies = [k for k in range(len(columns)) if any(v is not None for j, v in enumerate(values[k]) if j != k)]
+    matrix = np.array([[values[a][b] for b in varies] for a in varies], dtype=float)
+    place = {k: at for at, k in enumerate(varies)}
+    rows = [(columns[a], columns[b], values[a][b], _left_over(matrix, place[a], place[b]) if a in place and b in place else None)
+            for a, b in combinations(range(len(columns)), 2)]
+    return df.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, corr double, partial_corr double")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardrisk import schema
@@ -96,14 +96,14 @@ def client_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(changed.unionByName(single), fresh_folder(spark, "client_versions"))
 
 
-def application_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Default probability of new applicants from what known clients with the same attributes did.
+def scored_applicants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New applicants with the factors of their attributes, their default probability, and their outcome Y where it is known since.
 
     Applicants are delivered clients that the client file lacks. The scorecard, one factor per attribute value, is written first.
     """
     known_ids = read_clients(spark, tables_dir).select("ID").where("ID is not null").distinct()
     merged = merged_clients(spark, tables_dir, winning_updates(spark, tables_dir))
-    applicants = merged.where(F.col("source") != BASE_SOURCE).join(known_ids, "ID", "left_anti").select("ID", *APPLICATION_COLUMNS)
+    applicants = merged.where(F.col("source") != BASE_SOURCE).join(known_ids, "ID", "left_anti").select("ID", "Y", *APPLICATION_COLUMNS)
     clients = merged.where("Y in (0, 1)").join(known_ids, "ID", "left_semi")
     n, d = clients.agg(F.count(F.lit(1)), F.coalesce(F.sum("Y"), F.lit(0))).first()
     o = n - d
@@ -116,8 +116,33 @@ def application_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
         values = card.where(F.col("feature") == column).select(F.col("value").alias("_value"), F.col("factor").alias(name))
         applicants = applicants.join(values, F.col(column).cast("double").eqNullSafe(F.col("_value")), "left").drop("_value")
     unseen = F.lit(None if odds is None else 1.0).cast("double")
-    scored = applicants.select("ID", *[F.coalesce(F.col(name), unseen).alias(name) for name in APPLICATION_COLUMNS.values()])
+    scored = applicants.select("ID", "Y", *[F.coalesce(F.col(name), unseen).alias(name) for name in APPLICATION_COLUMNS.values()])
     weight = F.lit(odds).cast("double")
     for name in APPLICATION_COLUMNS.values():
         weight = weight * F.col(name)
     return scored.withColumn("default_probability", weight / (1 + weight))
+
+
+def application_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probability of new applicants from what known clients with the same attributes did."""
+    return scored_applicants(spark, tables_dir).drop("Y")
+
+
+def approval_cutoffs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each cut-off in percent: the applicants whose default probability it accepts, and how they and the others turned out."""
+    applicants = scored_applicants(spark, tables_dir).where("default_probability is not null")
+    p, near = F.col("default_probability"), F.ceil(F.col("default_probability") * 100)
+    lowest = F.when(p <= (near - 1) / 100, near - 1).when(p > near / 100, near + 1).otherwise(near)  # the first cut-off that accepts it
+    known = F.col("Y").isin(0, 1)
+    groups = applicants.groupBy(lowest.cast("int").alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("Y") == 1).alias("d"), F.count_if(F.col("Y") == 0).alias("o"), F.sum(F.when(known, p)).alias("p"))
+    cutoffs = spark.range(101).select(F.col("id").cast("int").alias("cutoff")).join(groups, "cutoff", "left")
+    so_far = Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)  # 101 rows
+    rest = Window.orderBy("cutoff").rowsBetween(1, Window.unboundedFollowing)
+
+    def total(column: str, over) -> Column:
+        return F.coalesce(F.sum(column).over(over), F.lit(0))
+
+    granted = total("d", so_far) + total("o", so_far)
+    return cutoffs.select("cutoff", total("n", so_far).alias("n_granted"), total("d", so_far).alias("n_defaults"), total("o", rest).alias("n_good_denied"),
+                          rate(total("d", so_far), granted).alias("default_rate"), rate(total("p", so_far), granted).alias("expected_rate"))

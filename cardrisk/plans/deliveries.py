@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardrisk import schema
+from cardrisk.operators.comparison import distribution_shift
 from cardrisk.operators.merge import base_rows, changed_columns, latest_updates, overlay
+from cardrisk.operators.quality import dedup_clients
 from cardrisk.session import checkpoint_root, fresh_folder
 from cardrisk.sources import commits, merged_table
 from cardrisk.sources import deliveries as parser
@@ -225,3 +227,30 @@ def resumable_load(spark: SparkSession, tables_dir: str, batch_size: int | None
 def delivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: clients of the client file updated by a delivery, and how many it changed."""
     return changed_columns(read_clients(spark, tables_dir), winning_updates(spark, tables_dir))
+
+
+def delivery_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery and column: how far the delivered values lie from those of the known clients."""
+    loaded = parser.parse(read_delivery_lines(spark, tables_dir)).loaded
+    known = dedup_clients(read_clients(spark, tables_dir), schema.ID)
+    return distribution_shift(loaded, known, parser.DELIVERY_KEYS, [c for c in schema.CLIENT_COLUMNS if c != schema.ID])
+
+
+def late_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose newest record an older extract overwrote because it arrived later, with that newest record.
+
+    Also writes the corrected client table, in which these records are restored.
+    """
+    columns = schema.CLIENT_COLUMNS
+    loaded = parser.parse(read_delivery_lines(spark, tables_dir)).loaded.where("ID is not null")
+    arrival = ["received_at", "file_name", "line_no"]
+    row = F.struct(*columns, F.col("file_name").alias("source"), F.col("received_at").alias("updated_at"), F.col("line_no").cast("bigint").alias("line_no"), "extract_date")
+    both = loaded.withColumn("extract_date", parser.extract_date("file_name")).groupBy(F.col(schema.ID).alias("_id")).agg(
+        F.max_by(row, F.struct(*arrival)).alias("kept"), F.max_by(row, F.struct("extract_date", *arrival)).alias("newest"))
+    both = write_table(both, fresh_folder(spark, "kept_and_newest"))
+    late = both.where("newest.extract_date is not null and (kept.extract_date is null or kept.extract_date < newest.extract_date)")
+    merged = merged_clients(spark, tables_dir, both.select("kept.*").drop("extract_date"))
+    restored = late.select("newest.*").select(*merged_table.PUBLIC_COLUMNS)
+    write_master(overlay(merged, restored, schema.ID, broadcast_keys=late.count() <= merged_table.MAX_BROADCAST_KEYS), fresh_folder(spark, "corrected_clients"))
+    return late.select(*[F.col(f"newest.{c}") for c in columns], F.col("newest.extract_date"), F.col("newest.source"),
+                       F.col("kept.extract_date").alias("replaced_extract_date"), F.col("kept.source").alias("replaced_source"))

@@ -224,6 +224,12 @@ def parse(lines: DataFrame, columns: list[str] | None = None,
     return ParsedDeliveries(out)
 
 
+def extract_date(file_name: str) -> Column:
+    """The day named in a delivery's file name; null without one."""
+    digits = F.regexp_extract(F.col(file_name), r"([0-9]{8})", 1)
+    return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+
+
 def audit(parsed: ParsedDeliveries) -> DataFrame:
     """One row per delivery: line counts by outcome, header check and arrival delay."""
     st = F.col("status")
@@ -233,13 +239,12 @@ def audit(parsed: ParsedDeliveries) -> DataFrame:
         F.count_if(~st.isin(LOADED, HEADER)).cast("bigint").alias("n_rejected"),
         F.bool_and("header_ok").alias("header_ok"),
     )
-    digits = F.regexp_extract(F.col("file_name"), r"([0-9]{8})", 1)
-    extract_date = F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
+    extracted = extract_date("file_name")
     received_day = F.date_from_unix_date(
         F.floor(F.unix_micros(F.col("received_at")) / F.lit(86_400_000_000)).cast("int")
     )
     return per.select(
         *DELIVERY_KEYS, "n_lines", "n_loaded", "n_rejected", "header_ok",
-        extract_date.alias("extract_date"),
-        F.datediff(received_day, extract_date).cast("int").alias("lag_days"),
+        extracted.alias("extract_date"),
+        F.datediff(received_day, extracted).cast("int").alias("lag_days"),
     )
