@@ -175,6 +175,44 @@ def test_url_rules_and_aliases(spark):
     assert got[10][2:] == got[11][2:] == (None, "allow") and got[12][2:] == ("net/es/", "block")  # an allow outranks the group's block, not the page's own rule
 
 
+def test_links_lead_where_browsers_go(spark):
+    cases = [("http://x.org", "new", "x.org/new"), ("http://z.org/p", "?id=2", "z.org/p?id=2"), ("http://z.org/p?a=1", "#top", "z.org/p?a=1"), ("http://z.org/a/b/c?x", "../d", "z.org/a/d"),
+             ("http://z.org/a/b/", "./d/../e?y=/../", "z.org/a/b/e?y=/../"), ("http://z.org/a", "/../..", "z.org/"), ("http://z.org/a/b", "..", "z.org/"), ("http://Z.org/a", "//Y.org", "y.org/"),
+             ("http://z.org/a", "HTTPS://Y.org/B#c", "y.org/B"), ("http://z.org/a", "mailto:a@b.org", None), ("no url", "a", None), (None, "b", None), ("http://z.org/a/", ".hidden", "z.org/a/.hidden")]
+    found = spark.createDataFrame(cases, "url string, link string, target string").select("url", "link", "target", url_rules.target_address(F.col("url"), F.col("link")).alias("got"))
+    assert [(r.url, r.link, r.got) for r in found.collect()] == [(url, link, target) for url, link, target in cases]
+
+
+def test_an_address_without_path_is_the_same_page(spark):
+    rules = (url_rules.UrlRule("y.org", "/", "block"), url_rules.UrlRule("b.net", "/x", "block"))
+    rows = [(1, "http://y.org", ""), (2, "http://y.org/", ""), (3, "http://c.org", '<link rel="canonical" href="http://b.net/x">'), (4, "http://c.org/#top", ""), (4, "http://c.org/#top", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = url_rules.judged(pages, url_rules.page_links(pages), rules).collect()
+    assert len(got) == 5 and all(r.verdict == "block" for r in got) and {r.path for r in got} == {"", "/"}
+    assert url_rules.judged(pages.where("false"), url_rules.page_links(pages.where("false"))).count() == 0
+
+
+def test_judged_groups_match_a_search_of_all_links(spark):
+    rng = random.Random(12)
+    hosts = ["a.com", "b.net", "c.org", "www.example.com", "d.example.com"]
+    urls = [f"http://{rng.choice(hosts)}/{rng.choice(['en', 'es', 'x'])}/{k}" for k in range(80)]
+    rows = [(k, url, f'<link rel="canonical" href="{rng.choice(urls)}">' if rng.random() < 0.6 else "") for k, url in enumerate(urls)]
+    root = list(range(80))
+    for k, _, html in rows:
+        if html:
+            low, high = sorted((root[k], root[urls.index(html.split('"')[3])]))
+            root = [low if r == high else r for r in root]
+
+    def rule(url):
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [r for r in url_rules.RULES if f".{host}".endswith(f".{r.host}") and f"/{path}".startswith(r.path)]
+        return max(fits, key=lambda r: len(r.name)).verdict if fits else None
+
+    expected = {k: rule(url) or min((v for j, other in enumerate(urls) if root[j] == root[k] and (v := rule(other))), default="allow") for k, url in enumerate(urls)}
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in url_rules.judged(pages, url_rules.page_links(pages)).collect()} == expected
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7), (500, 500), (None, 3), (200, 201), (201, 200)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()
