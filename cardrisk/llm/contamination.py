@@ -9,6 +9,7 @@ candidate is then verified by exact containment of the item's shingles in the do
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -27,24 +28,36 @@ PASS_BYTES = 16 << 20
 #: Shingles of documents searched together.
 SEARCHED_SHINGLES = 500_000
 SEEDS = mixed(np.arange(1, FUNCTIONS + 1, dtype=U64)) | U64(1)
-#: Marks and spaces between words: ASCII characters that are neither letters nor digits.
+#: Marks and spaces between words: ASCII characters that are neither letters nor digits, and their like beyond ASCII.
 WORD_BYTES = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
+OTHER_MARKS = re.compile(r"[^\x00-\x7F\w]+")
 
 
-def item_shingles(text: str | None) -> np.ndarray:
-    """Hashes of the five-word shingles, without regard to case and punctuation."""
-    return shingles(word_hashes((text or "").lower().encode().translate(WORD_BYTES)), WORDS)
+def words_of(text: str | None) -> np.ndarray:
+    """Hashes of the words, without regard to case and punctuation."""
+    text = (text or "").lower()
+    return word_hashes((text if text.isascii() else OTHER_MARKS.sub(" ", text)).encode().translate(WORD_BYTES))
+
+
+def full_shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """The shingles of exactly this many words; none for a shorter text."""
+    return shingles(words, size) if len(words) >= size else np.empty(0, U64)
 
 
 class ItemIndex:
-    """MinHash values of benchmark items by size class."""
+    """MinHash values of benchmark items by size class; items shorter than a shingle are looked up as they are."""
 
     def __init__(self, texts: list[str | None], containment: float):
-        self.items = [np.unique(item_shingles(text)) for text in texts]
+        words = [words_of(text) for text in texts]
+        self.items = [np.unique(full_shingles(w, min(WORDS, len(w)))) if len(w) else w for w in words]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for number, w in enumerate(words):
+            if 0 < len(w) < WORDS:
+                self.short.setdefault(len(w), {}).setdefault(int(self.items[number][0]), []).append(number)
         self.containment = containment
         self.classes: dict[int, list[dict[int, list[int]]]] = {}
         for number, item in enumerate(self.items):
-            if len(item):
+            if len(words[number]) >= WORDS:
                 span = 1 << int(len(item) - 1).bit_length()
                 by_function = self.classes.setdefault(span, [defaultdict(list) for _ in range(FUNCTIONS)])
                 for k, least in enumerate((item[:, None] * SEEDS).min(axis=0)):
@@ -70,14 +83,20 @@ class ItemIndex:
                     found.update((d, i) for d in range(first, last) for i in self.classes[span][k][int(window[w])])
         return found
 
+    def short_items(self, words: np.ndarray) -> list[int]:
+        """The items of a few words that stand somewhere among these."""
+        return [number for size, items in self.short.items() for value in np.intersect1d(full_shingles(words, size), np.array([*items], U64)).tolist() for number in items[value]]
+
     def find(self, texts: list[str | None]) -> list[tuple[int, int, int]]:
         """(document, item, shared shingles) for items contained in these documents."""
         found, sets, held, begin = [], [], 0, 0
         for number, text in enumerate(texts):
-            sets.append(item_shingles(text))
+            words = words_of(text)
+            found += [(number, item, 1) for item in self.short_items(words)]
+            sets.append(full_shingles(words, WORDS))
             held += len(sets[-1])
             if held >= SEARCHED_SHINGLES or number == len(texts) - 1:
-                if held:
+                if held and self.classes:
                     starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
                     for doc, item in self.candidates(np.concatenate(sets), starts):
                         shared = int(np.isin(self.items[item], sets[doc]).sum())
@@ -102,8 +121,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
     """One row per document and benchmark item found in it: doc_id, item_id, n_shared, n_item and containment.
 
     An item is found if the document has at least the share ``containment`` of its distinct
-    five-word shingles standing together, in any order; case and punctuation do not count. A shorter item is one
-    shingle, which only an equally short document can hold. Null and empty texts hold nothing, items
+    five-word shingles standing together, in any order; case and punctuation do not count. A shorter item is found
+    wherever its words stand side by side. Null and empty texts hold nothing, items
     without an id or words are passed over, repeated rows give repeated results, and either
     table may be empty.
     """

@@ -107,12 +107,17 @@ def test_repeated_text_matches_every_window(docs, texts, length, piece, kinds, m
 
 def test_benchmark_items_match_exact_containment(spark, docs, texts):
     rng = random.Random(5)
-    items = [" ".join(t.split()[20:50]) for t in texts if t and len(t.split()) > 60] + [" ".join(words(rng, 30)), "", None, "one"]
+    items = [" ".join(t.split()[20:50]) for t in texts if t and len(t.split()) > 60] + [" ".join(words(rng, 30)), "", None, "one", "w1", "changed"]
+    items += [" ".join(t.split()[3:3 + n]) for t in texts[:40] if t and len(t.split()) > 9 for n in (2, 4, 5)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    clean = [re.sub(r"[^\w]+", " ", (t or "").lower()) for t in texts]
-    doc_sets = shingle_sets(clean, 5)
-    item_sets = shingle_sets([re.sub(r"[^\w]+", " ", (t or "").lower()) for t in items], 5)
-    expected = {(d, i) for d, have in enumerate(doc_sets) for i, want in enumerate(item_sets) if want and len(want & have) >= 0.8 * len(want)}
+    expected = set()
+    plain = [re.sub(r"[^\w]+", " ", (t or "").lower()) for t in texts]
+    doc_sets = {n: shingle_sets(plain, n) for n in range(1, 6)}
+    for i, item in enumerate(items):
+        item = re.sub(r"[^\w]+", " ", (item or "").lower())
+        n = min(5, len(item.split()))
+        want = shingle_sets([item], n)[0] if n else ()
+        expected |= {(d, i) for d in range(len(texts)) if want and len(want & doc_sets[n][d]) >= 0.8 * len(want)}
     got = {(r.doc_id, r.item_id) for r in contamination.contained_items(docs, benchmark).collect()}
     assert got == expected and expected
     kept = {r.doc_id for r in contamination.uncontaminated(docs, benchmark).collect()}
@@ -120,6 +125,14 @@ def test_benchmark_items_match_exact_containment(spark, docs, texts):
     assert contamination.contained_items(docs, benchmark.where("false")).count() == 0
 
 
+def test_punctuation_beyond_ascii_does_not_hide_items(spark):
+    item = 'He said: "It\'s late - go home now, all of you", and left the old house at once.'
+    copy = "Then … he said: “It’s late — go\u00a0home now, all of you”, and left the old\u2003house at once…"
+    docs = spark.createDataFrame([(1, copy), (2, "he said something else about the old house, and left it there for good")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.containment) for r in contamination.contained_items(docs, benchmark).collect()] == [(1, 7, 1.0)]
+
+
 def test_mixture_keeps_all_and_respects_limits(docs):
     mixed = mixing.mixed(docs, most_repeats=2.0, details=True)
     assert mixing.mixed(docs).columns == docs.columns
