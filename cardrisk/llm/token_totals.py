@@ -12,6 +12,7 @@ import os
 from functools import reduce
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +23,21 @@ from cardrisk.sources import commits
 KEYS = ["source", "lang", "tokenizer"]
 #: How text is split before byte pairs are merged; belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Very long texts are encoded in pieces of this many characters, cut before a space.
+#: Very long texts are encoded in pieces of about this many characters.
 PIECE_CHARACTERS = 100_000
+#: The end of a run of letters, where no two pairs are ever merged across; the last one and the next one.
+LAST_EDGE, NEXT_EDGE = regex.compile(r"(?r)\p{L}(?=\P{L})"), regex.compile(r"\p{L}(?=\P{L})")
 
 
 def pieces(text: str):
+    """Parts of a text that together have as many tokens as the whole; without an edge to cut at, a part may be long."""
     begin = 0
     while len(text) - begin > PIECE_CHARACTERS:
-        end = text.rfind(" ", begin + 1, begin + PIECE_CHARACTERS)
-        while end > 0 and text[end - 1].isspace():  # never inside a run of white space
-            end -= 1
-        end = end if end > begin else begin + PIECE_CHARACTERS
-        yield text[begin:end]
-        begin = end
+        edge = LAST_EDGE.search(text, begin, begin + PIECE_CHARACTERS) or NEXT_EDGE.search(text, begin + PIECE_CHARACTERS - 1)
+        if not edge:
+            break
+        yield text[begin:edge.end()]
+        begin = edge.end()
     yield text[begin:]
 
 
@@ -98,11 +101,11 @@ class TokenTotals:
 
 
 def token_counts_of_documents(spark, tables_dir: str, tokenizers_dir: str | None = None) -> DataFrame:
-    """Token counts of all documents by every tokenizer whose rank file is in ``tokenizers_dir``, by default $TOKENIZER_DIR."""
+    """Token counts of all documents by every tokenizer whose rank file is in ``tokenizers_dir``, by default $TOKENIZER_DIR; none without such files."""
     folder = tokenizers_dir or os.environ["TOKENIZER_DIR"]
     docs = read_table(spark, tables_dir, "documents")
     counts = []
     for name in sorted(n for n in os.listdir(folder) if n.endswith(".tiktoken")):
         with open(os.path.join(folder, name), "rb") as file:
             counts.append(token_counts(docs, file.read(), name.removesuffix(".tiktoken")))
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(DataFrame.unionByName, counts or [spark.createDataFrame([], "doc_id long, source string, lang string, tokenizer string, tokens long")])

@@ -1,5 +1,6 @@
 """Corpus operators against brute force and exact round trips, on small texts made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -301,9 +302,27 @@ def test_token_totals_follow_changes(spark, docs, scratch_dir):
     assert totals.read().exceptAll(expected).count() == 0 and expected.exceptAll(totals.read()).count() == 0
 
 
-def test_pieces_of_long_texts_are_whole():
-    text = "ab  cd " * 40_000 + "x" * 250_000
-    assert "".join(token_totals.pieces(text)) == text and max(map(len, token_totals.pieces(text))) <= token_totals.PIECE_CHARACTERS
+#: A tokenizer made up for the tests: all bytes, and some pairs.
+RANKS = "\n".join(f"{base64.b64encode(token).decode()} {rank}" for rank, token in enumerate(
+    [bytes([b]) for b in range(256)] + [b"ab", b"aba", b"  ", b" a", "é".encode(), "é".encode() * 2, b"''", b"12", b"\n\n"])).encode()
+
+
+def test_long_texts_have_the_tokens_of_the_whole(spark, monkeypatch):
+    rng = random.Random(11)
+    made = ["".join(rng.choices(["ab", "a", "é", " ", "  ", "\n", "'s", "''", "12", "²", "。"], weights, k=600)) for weights in (
+        [9] * 11, [9, 9, 9, 0, 0, 0, 0, 0, 0, 0, 1], [1, 0, 0, 30, 30, 9, 0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 0, 1, 9, 9, 9, 9])]
+    texts = [*made, "ab" * 700, "", None, " ", "12" * 500]
+    docs = spark.createDataFrame([(k, "s", None, t) for k, t in enumerate(texts)], "doc_id long, source string, lang string, text string")
+    counts = [sorted(map(tuple, token_totals.token_counts(docs, RANKS, "v1").collect()), key=lambda r: r[0])]
+    monkeypatch.setattr(token_totals, "PIECE_CHARACTERS", 50)
+    assert len(list(token_totals.pieces(made[0]))) > 10 and "".join(token_totals.pieces(made[0])) == made[0]
+    counts.append(sorted(map(tuple, token_totals.token_counts(docs, RANKS, "v1").collect()), key=lambda r: r[0]))
+    assert counts[0] == counts[1] and [r[4] for r in counts[0][-4:-1]] == [0, 0, 1]
+
+
+def test_no_tokenizers_give_no_counts(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    assert token_totals.token_counts_of_documents(spark, scratch_dir, scratch_dir).count() == 0
 
 
 def test_quality_of_held_out_documents(spark):
