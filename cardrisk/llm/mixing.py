@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.storage import free_name, read_table, small_or_shuffled, stored
 
-#: A source has at most this many blocks, each of this many tokens at least: the grain of its last repetition.
-BLOCKS = 4096
-BLOCK_TOKENS = 20_000
+#: Blocks of each source, large or small: the grain of its last repetition. Small sources have a document in each.
+BLOCKS = 512
 SECTIONS = 16
 
 
@@ -65,13 +64,13 @@ def mixed(docs: DataFrame, most_repeats: float | None = 2.0, entropy: float | No
     place (of the document's block in that repetition) follow. A null source is a source of its
     own; sources without any word are read once; repeated rows count one by one; an empty table stays empty.
     """
-    name = {k: free_name(docs, f"mix_{k}") for k in ("source", "block", "blocks", "weight", "turns")}
+    name = {k: free_name(docs, f"mix_{k}") for k in ("source", "block", "weight", "turns")}
     c = {k: F.col(f"`{v}`") for k, v in name.items()}
     plan_docs = docs.withColumn(name["source"], F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")))
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
-    grains = stored(plan_docs.select(c["source"].alias("source"), spread.alias("grain"), word_count().alias("tokens"))
-                    .groupBy("source", "grain").agg(F.sum("tokens").alias("tokens")), "source-grains")
-    sources = grains.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(BLOCKS))
+    blocks = stored(plan_docs.select(c["source"].alias("source"), block.alias("block"), word_count().alias("tokens"))
+                    .groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "source-blocks")
+    sources = blocks.groupBy("source").agg(F.sum("tokens").alias("tokens"))
     totals = sources.agg(F.sum("tokens").alias("all"), F.max("tokens").alias("most")).first()
     sources = stored(sources.withColumn("share", F.col("tokens") / F.lit(float(totals["all"] or 1))), "source-shares")
     exponent = mixing_exponent(sources, most_repeats, entropy)
@@ -79,12 +78,9 @@ def mixed(docs: DataFrame, most_repeats: float | None = 2.0, entropy: float | No
     power = F.when(F.col("share") > 0, F.pow("share", F.lit(exponent))).otherwise(0.0)
     norm = sources.agg(F.sum(power)).first()[0] or 1.0
     sources = sources.select(
-        "source", "tokens", (power / norm).alias("weight"),
-        F.expr(f"cast(greatest(1, least({BLOCKS}, tokens div {BLOCK_TOKENS})) as int)").alias("blocks"),
+        "source", (power / norm).alias("weight"),
         F.when(F.col("share") > 0, F.pow(F.lit(top) / F.col("share"), F.lit(1 - exponent))).otherwise(1.0).alias("repeats"))
-    blocks = (grains.join(sources.drop("tokens"), "source")
-              .groupBy("source", F.pmod("grain", "blocks").alias("block"), "weight", "repeats").agg(F.sum("tokens").alias("tokens")))
-    rounds = blocks.withColumn("repetition", F.explode(F.expr("sequence(1, cast(ceil(repeats - 1e-9) as int))")))
+    rounds = blocks.join(sources, "source").withColumn("repetition", F.explode(F.expr("sequence(1, cast(ceil(repeats - 1e-9) as int))")))
     order = Window.partitionBy("source", "repetition").orderBy(F.xxhash64("block", "repetition"), "block")
     total = F.sum("tokens").over(Window.partitionBy("source", "repetition"))
     before = F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,10 +88,8 @@ def mixed(docs: DataFrame, most_repeats: float | None = 2.0, entropy: float | No
         (F.col("repetition") == 1) | (F.coalesce(before, F.lit(0)) + F.col("tokens") / 2 <= (F.col("repeats") - F.col("repetition") + 1) * total)).alias("read"))
     plan = stored(plan.where("read").groupBy("source", "block", "weight").agg(
         F.collect_list(F.struct("repetition", "place")).alias("turns")), "mixing-plan")
-    sizes = stored(sources.select("source", "blocks"), "source-blocks")
     kept = [F.col(f"`{x}`") for x in docs.columns]
-    dealt = (plan_docs.join(small_or_shuffled(sizes.select(F.col("source").alias(name["source"]), F.col("blocks").alias(name["blocks"]))), name["source"])
-             .withColumn(name["block"], F.pmod(spread, c["blocks"]))
+    dealt = (plan_docs.withColumn(name["block"], block)
              .join(small_or_shuffled(plan.select(F.col("source").alias(name["source"]), F.col("block").alias(name["block"]),
                                                  F.col("weight").alias(name["weight"]), F.col("turns").alias(name["turns"]))), [name["source"], name["block"]])
              .select(*kept, c["weight"], F.explode(c["turns"]).alias(name["turns"])))

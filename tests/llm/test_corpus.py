@@ -142,6 +142,20 @@ def test_mixture_keeps_all_and_respects_limits(docs):
     assert mixing.mixed(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("limits", [{"most_repeats": 1.4}, {"most_repeats": 2.5}, {"most_repeats": None, "entropy": 1.3}])
+def test_small_sources_get_their_weight(spark, limits):
+    rng = random.Random(10)
+    sizes = {"large": 3000, "middle": 700, "small": 90, "tiny": 40}
+    rows = [(f"{source}{k}", source, " ".join(["word"] * rng.randint(5, 30))) for source, n in sizes.items() for k in range(n)]
+    mixture = mixing.mixed(spark.createDataFrame(rows, "doc_id string, source string, text string"), details=True, **limits)
+    found = mixture.groupBy("source").agg(F.sum(mixing.word_count()).alias("n"), F.max("weight").alias("weight"), F.max("repetition").alias("most"),
+                                          F.count_distinct("doc_id").alias("documents")).collect()
+    total = sum(r.n for r in found)
+    assert {r.source: r.documents for r in found} == sizes and max(r.most for r in found) > 1
+    for r in found:  # but for half a document
+        assert abs(r.n / total - r.weight) < 20 / total + 0.003 * r.weight, r
+
+
 def test_exponent_meets_entropy_and_repeats(spark):
     shares = spark.createDataFrame([("a", 0.7), ("b", 0.2), ("c", 0.1), ("d", 0.0)], "source string, share double")
     p = np.array([0.7, 0.2, 0.1])
