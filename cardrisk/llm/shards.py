@@ -1,10 +1,9 @@
 """Deal documents into weighted shards so that few move when shards change.
 
-Each document draws a number for every shard from a hash of its id and the shard's name, scaled by the shard's weight,
-and goes to the shard with the smallest draw. That makes a shard's chance proportional to its weight. The draws are
-compared by rack and region, which gives the same shard as comparing them all at once (weighted rendezvous hashing).
-A change of weights changes only the draws of the shards concerned, so documents move only into shards that gain weight
-and out of those that lose it.
+Shards stand in racks and racks in regions. A document first draws a region, then one of its racks, then one of its
+shards. Every draw is a hash of the document's id and the place in the tree, scaled by the weight below that place, and the smallest
+one wins, so chances are proportional to weights (weighted rendezvous hashing). When weights change, documents
+move only into parts of the tree that gain weight or out of those that lose it; within all other parts they stay.
 """
 
 from __future__ import annotations
@@ -22,30 +21,33 @@ REGION_RACKS = 5
 NUMBERED_DOCUMENTS = 200_000
 
 
-def _lowest(draws: list[Column]) -> Column:
-    return F.least(*draws) if len(draws) > 1 else draws[0]
-
-
-def shard_of(key: Column, weights: Sequence[float]) -> Column:
-    """The shard (its place in ``weights``) of a key; shards of weight 0 get nothing. A null key is a key as well."""
-    def draw(shard: int, weight: float) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(key, F.lit(f"shard {shard}")), 11).cast("double")
-        chance = (bits + 0.5) / float(1 << 53)
-        return F.struct((-F.log(chance) / F.lit(float(weight))).alias("draw"), F.lit(shard).alias("shard"))
+def with_shard(docs: DataFrame, weights: Sequence[float], key: str, name: str) -> DataFrame:
+    """The documents with the shard (its place in ``weights``) of their key in the column ``name``.
 
+    Shards of weight 0 get nothing. A null key is a key as well.
+    """
     if not any(w > 0 for w in weights):
         raise ValueError("no shard has a weight above 0")
-    regions = []
-    per_region = RACK_SHARDS * REGION_RACKS
-    for region in range(0, len(weights), per_region):
-        racks = []
-        for rack in range(region, min(region + per_region, len(weights)), RACK_SHARDS):
-            shards = [draw(s, weights[s]) for s in range(rack, min(rack + RACK_SHARDS, len(weights))) if weights[s] > 0]
-            if shards:
-                racks.append(_lowest(shards))
-        if racks:
-            regions.append(_lowest(racks))
-    return _lowest(regions)["shard"]
+    region_shards = RACK_SHARDS * REGION_RACKS
+    shards = [*map(float, weights), *[0.0] * (-len(weights) % region_shards)]
+    racks = [sum(shards[k:k + RACK_SHARDS]) for k in range(0, len(shards), RACK_SHARDS)]
+    regions = [sum(racks[k:k + REGION_RACKS]) for k in range(0, len(racks), REGION_RACKS)]
+    region, rack = free_name(docs, "region"), free_name(docs, "rack")
+
+    def drawn(level: str, children: list[float], first: Column, n: int) -> Column:
+        """The child with the smallest draw among the ``n`` from ``first`` on."""
+        below = F.array(*map(F.lit, children))
+        draws = []
+        for k in range(n):
+            child = first + F.lit(k)
+            weight = F.element_at(below, child + 1)
+            chance = (F.shiftrightunsigned(F.xxhash64(F.lit(level), F.col(f"`{key}`"), child), 11).cast("double") + 0.5) / float(1 << 53)
+            draws.append(F.struct(F.when(weight > 0, -F.log(chance) / weight).otherwise(float("inf")).alias("draw"), child.alias("child")))
+        return F.least(*draws)["child"] if n > 1 else first
+
+    return (docs.withColumn(region, drawn("region", regions, F.lit(0), len(regions)))
+            .withColumn(rack, drawn("rack", racks, F.col(region) * REGION_RACKS, REGION_RACKS))
+            .withColumn(name, drawn("shard", shards, F.col(rack) * RACK_SHARDS, RACK_SHARDS)).drop(region, rack))
 
 
 def sharded(docs: DataFrame, weights: Sequence[float], key: str = "doc_id", names: tuple[str, str] = ("shard", "slot")) -> DataFrame:
@@ -58,7 +60,7 @@ def sharded(docs: DataFrame, weights: Sequence[float], key: str = "doc_id", name
     docs = docs.drop(*names)
     group, first, row = (free_name(docs, x) for x in ("slot_group", "first_slot", "group_row"))
     groups = 1 + 4 * (docs.count() // (len(weights) * NUMBERED_DOCUMENTS))
-    dealt = (docs.withColumn(names[0], shard_of(F.col(f"`{key}`"), weights))
+    dealt = (with_shard(docs, weights, key, names[0])
              .withColumn(group, F.pmod(F.xxhash64(F.lit("slot"), F.col(f"`{key}`")), F.lit(groups)).cast("int")))
     counts = dealt.groupBy(names[0], group).agg(F.count("*").alias(row))
     before = Window.partitionBy(names[0]).orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
@@ -70,10 +72,13 @@ def sharded(docs: DataFrame, weights: Sequence[float], key: str = "doc_id", name
 
 
 def shards_of_documents(spark, tables_dir: str, n_shards: int = 40) -> DataFrame:
-    """Shard and slot of every document among equal shards, and its shard if there were one more."""
+    """Shard and slot of every document among equal shards, and its shard if there were one more.
+
+    A document's size is that of its text in UTF-8, none for a null text, and 16 bytes. Whole regions are full with 40 shards, so
+    one more opens a region of its own and takes documents only into itself.
+    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return sharded(docs, [1.0] * n_shards).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
-        shard_of(F.col("doc_id"), [1.0] * (n_shards + 1)).alias("grown_shard"))
+    grown = with_shard(sharded(docs, [1.0] * n_shards), [1.0] * (n_shards + 1), "doc_id", "grown_shard")
+    return grown.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")

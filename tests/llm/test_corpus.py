@@ -169,15 +169,31 @@ def test_exponent_meets_entropy_and_repeats(spark):
     assert mixing.mixing_exponent(shares, entropy=2.0) == 0.0 and mixing.mixing_exponent(shares, most_repeats=10.0) == 0.0
 
 
-def test_weight_changes_move_only_into_gaining_shards(spark):
-    keys = spark.range(20000)
-    old, more = [1.0] * 40, [1.0] * 7 + [3.0] + [1.0] * 33
-    moved = keys.select(shards.shard_of(F.col("id"), old).alias("a"), shards.shard_of(F.col("id"), more).alias("b"))
-    assert {r.b for r in moved.where("a != b").distinct().collect()} == {7, 40}
-    sizes = [r["count"] for r in moved.groupBy("a").count().collect()]
-    assert len(sizes) == 40 and max(sizes) < 1.3 * min(sizes)
+def test_weight_changes_move_only_into_gaining_parts(spark):
+    old, heavy, more = [1.0] * 40, [1.0] * 7 + [3.0] + [1.0] * 32, [1.0] * 41
+    keys = spark.range(20000).withColumn("region", F.lit(0))
+    for weights, name in ((old, "a"), (heavy, "b"), (more, "c")):
+        keys = shards.with_shard(keys, weights, "id", name)
+    rows = keys.collect()
+    assert {r.c for r in rows if r.a != r.c} == {40} and 350 < sum(r.c == 40 for r in rows) < 650  # a region of its own
+    moved = [(r.a, r.b) for r in rows if r.a != r.b]
+    assert 0 < len(moved) < 3000
+    for a, b in moved:  # into the region, within it into the rack, and within that to the shard
+        assert b // 20 == 0 and (a // 20 == 1 or b // 4 == 1) and (a // 4 != 1 or b == 7)
+    for name, weights in (("a", old), ("b", heavy)):
+        sizes = Counter(r[name] for r in rows)
+        assert all(abs(sizes[k] - 20000 * w / sum(weights)) < 5 * (20000 * w / sum(weights)) ** 0.5 for k, w in enumerate(weights))
     with pytest.raises(ValueError):
-        shards.shard_of(F.col("id"), [0.0])
+        shards.with_shard(keys, [0.0], "id", "d")
+    assert {r.d for r in shards.with_shard(keys, [0.0, 2.0, 0.0], "id", "d").select("d").distinct().collect()} == {1}
+
+
+def test_sizes_and_checksums_of_sharded_documents(spark, docs, texts, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r.doc_id: r for r in shards.shards_of_documents(spark, scratch_dir).collect()}
+    for k, text in enumerate(texts):
+        data = (text or "").encode()
+        assert (found[k].size, found[k].text_crc32) == (len(data) + 16, zlib.crc32(data)) and found[k].grown_shard in (found[k].shard, 40)
 
 
 def test_slots_have_no_gaps(docs, monkeypatch):
