@@ -34,6 +34,11 @@ FAMILIES = [
     ("Zlib", rf"\bzlib(?:/libpng)?\s+{LICENSE}|{UNDER}zlib\b", ()),
     ("BSL-1.0", rf"\bBoost\s+Software\s+{LICENSE}(?:[\s,-]*(?:version\s+)?1\.0)?|\bBSL-1\.0", ()),
     ("Unlicense", rf"\bthe\s+Unlicense\b|{UNDER}Unlicense\b", ()),
+    ("Artistic", rf"\bArtistic\s+{LICENSE}", ("1.0", "2.0")),
+    ("EUPL", rf"\bEuropean\s+Union\s+Public\s+{LICENSE}|\bEUPL\b", ("1.0", "1.1", "1.2")),
+    ("CDDL", rf"\bCommon\s+Development\s+and\s+Distribution\s+{LICENSE}|\bCDDL\b", ("1.0", "1.1")),
+    ("OFL", rf"\b(?:SIL\s+)?Open\s+Font\s+{LICENSE}", ("1.0", "1.1")),
+    ("MS-PL", rf"\bMicrosoft\s+Public\s+{LICENSE}", ()),
     ("all rights reserved", r"\ball\s+rights\s+(?:are\s+)?reserved\b", ()),
 ]
 NAMES = re.compile("|".join(f"(?P<f{k}>{pattern})" for k, (_, pattern, _) in enumerate(FAMILIES)), re.IGNORECASE)

@@ -53,6 +53,13 @@ WORD = re.compile(r"[\w-]+(?:\.\d+)*")
 #: Between words of different sentences or paragraphs.
 BREAK = re.compile(r"[.!?;]['\")]*\s|\n\s*\n")
 COPYRIGHT = re.compile(r"\W*(?:copyright\b|\(c\)|©)", re.IGNORECASE)
+#: Wording that puts something under the license named next, and wording that denies it.
+GRANT = re.compile(r"\b(?:under|governed|licen[sc](?:e|ed|es|ing)|released|distributed|available|permission|identifier|uses?|copyright|subject\s+to)\b|\(c\)|©", re.IGNORECASE)
+DENIAL = re.compile(r"\b(?:not|never|no|cannot|neither|nor|unlike|without|instead|than|formerly|previously)\b|n['’]t\b", re.IGNORECASE)
+#: What may stand beside a name on a line of its own.
+BESIDE = {"the", "a", "this", "is", "license", "licence", "universal", "international", "public", "only", "or", "and", "later"}
+#: Words before a name that may belong to its notice.
+LEAD = 12
 SHINGLE = 5
 #: Words that may differ at one place of a standard text, and by how many its length there may change.
 GAP, SHIFT = 60, 12
@@ -159,6 +166,22 @@ class NoticeFinder:
             at = above
         return top
 
+    def is_notice(self, text: str, spans: list, begin: int, end: int) -> bool:
+        """Whether the license named by these words is granted, and not only spoken of.
+
+        It is if the name stands on a line of its own, or if the words before it in its sentence grant and do not deny it.
+        """
+        first, last = spans[begin][0], spans[end - 1][1]
+        line = text[text.rfind("\n", 0, first) + 1:first], text[last:].partition("\n")[0]
+        if all(set(WORD.findall(part.lower())) <= BESIDE for part in line):
+            return True
+        lead = text[spans[max(0, begin - LEAD)][0]:first]
+        breaks = [found.end() for found in BREAK.finditer(lead)]
+        sentence = lead[breaks[-1]:] if breaks else lead
+        if text[first:last].lower().startswith("all rights"):
+            return not WORD.search(sentence) or bool(COPYRIGHT.search(sentence))
+        return bool(GRANT.search(sentence) or GRANT.match(text, first) or COPYRIGHT.match(line[0])) and not DENIAL.search(sentence)
+
     def find(self, text: str):
         """(license, begin, end, bytes saved, changed words) of each notice in the order of the text."""
         spans = [w.span() for w in WORD.finditer(text)]
@@ -178,7 +201,7 @@ class NoticeFinder:
             begin = self.preface(text, spans[n.begin][0], named)
             notices.append(n._replace(begin=starts.get(begin, n.begin)))
         taken = sorted((n.begin, n.end) for n in notices)
-        free = [x for x in at_word if not any(a < x[2] and x[1] < b for a, b in taken)]
+        free = [x for x in at_word if not any(a < x[2] and x[1] < b for a, b in taken) and self.is_notice(text, spans, x[1], x[2])]
         edges = sorted([*taken, *((a, b) for _, a, b in free)])
         low, here = 0, 0
         for name, begin, end in free:
@@ -211,7 +234,7 @@ def license_notices(docs: DataFrame, notices=NOTICES) -> DataFrame:
     """One row per notice: doc_id, license, begin and end (in characters), saved_bytes and changed_words.
 
     The last two compare the notice with its closest known wording. A name without a version gives the family, such as GPL.
-    A notice that a text repeats is found each time. Null and empty texts have none, repeated rows give repeated results,
+    A notice that a text repeats is found each time; a license that is only spoken of, or denied, is none. Null and empty texts have none, repeated rows give repeated results,
     other columns are ignored, and an empty table gives an empty result.
     """
     texts = standard_texts()

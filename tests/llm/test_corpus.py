@@ -309,6 +309,23 @@ def test_usual_notices_in_other_words(license, notice):
     assert [hit[0] for hit in license_scan.NoticeFinder().find(f"Some words.\n{notice}\nMore words.")] == [license]
 
 
+@pytest.mark.parametrize("text, licenses", [
+    ("This program is not released under the GPL.", []), ("In class we compared the GPL with the MIT License.", []), ("Unlike the GPL, the MIT License is short.", []),
+    ("This is no longer licensed under the MIT License.", []), ("He wrote about the Apache License 2.0 for years.", []), ("We never said all rights reserved.", []),
+    ("Licensed under the Artistic License 2.0.", ["Artistic-2.0"]), ("It is not large. You may use it under the terms of the GNU General Public License version 3.", ["GPL-3.0"]),
+    ("License: MIT", ["MIT"]), ("(c) 2020 A. Person, MIT License", ["MIT"]), ("The fonts are available under the SIL Open Font License 1.1, the code is under the MIT License.", ["OFL-1.1", "MIT"]),
+])
+def test_only_granted_licenses_are_notices(text, licenses):
+    assert [hit[0] for hit in license_scan.NoticeFinder().find(f"Some words.\n{text} More words.")] == licenses
+
+
+def test_licenses_in_empty_and_very_long_texts(spark):
+    long = "word " * 300_000 + "\nReleased under the MIT License.\n" + "under the license " * 20_000
+    docs = spark.createDataFrame([(1, long), (2, None)], "doc_id long, text string")
+    assert [(r.doc_id, r.license, r.begin) for r in license_scan.license_notices(docs).collect()] == [(1, "MIT", 1_500_001)]
+    assert license_scan.license_notices(docs.where("false")).count() == 0
+
+
 def test_a_standard_text_is_one_notice():
     texts = license_scan.standard_texts()
     finder = license_scan.NoticeFinder(texts=texts)
