@@ -61,13 +61,14 @@ def risk_segments(df: DataFrame, features: list[str], target: str, min_clients:
 
     Pairs of fewer than ``min_clients`` lines say too little and are left out.
     """
-    known = df.where(F.col(target).isNotNull())
+    known, pairs = df.where(F.col(target).isNotNull()), list(combinations(features, 2))
     segments = known.select(F.col(target).alias("_y"), F.inline(F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.col(a).cast("double").alias("value_a"), F.lit(b).alias("feature_b"), F.col(b).cast("double").alias("value_b"))
-        for a, b in combinations(features, 2)]))).where("value_a is not null and value_b is not null")
-    segments = (segments.groupBy("feature_a", "value_a", "feature_b", "value_b")
+        F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("value_a"), F.col(b).cast("double").alias("value_b"))
+        for k, (a, b) in enumerate(pairs)]))).where("value_a is not null and value_b is not null")
+    names = [F.element_at(F.array(*[F.lit(pair[side]) for pair in pairs]), F.col("pair") + 1).alias(f"feature_{'ab'[side]}") for side in (0, 1)]
+    segments = (segments.groupBy("pair", "value_a", "value_b")
                 .agg(F.count(F.lit(1)).alias("n_clients"), F.sum("_y").cast("bigint").alias("n_defaults"))
-                .where(F.col("n_clients") >= min_clients).withColumn("default_rate", rate("n_defaults", "n_clients")))
+                .where(F.col("n_clients") >= min_clients).select(*names, "value_a", "value_b", "n_clients", "n_defaults", rate("n_defaults", "n_clients").alias("default_rate")))
     alone = default_rates(known, features, target).where("value is not null")
     for side in ("a", "b"):
         segments = segments.join(alone.select(F.col("feature").alias(f"feature_{side}"), F.col("value").alias(f"value_{side}"),
