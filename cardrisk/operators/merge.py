@@ -9,6 +9,10 @@ from pyspark.sql import types as T
 from cardrisk import schema
 
 BASE_SOURCE = "base"
+#: Columns of the merged client table as readers see it.
+MASTER_COLUMNS = [*schema.CLIENT_COLUMNS, "source", "updated_at"]
+#: IDs of updated clients are broadcast to the client table up to this many (8 bytes each).
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def _as_master(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -95,8 +99,7 @@ def overlay(base: DataFrame, winners: DataFrame, key: str = schema.ID,
             broadcast_keys: bool = False) -> DataFrame:
     """The merged table read as base rows without a winner, plus the winners.
 
-    Lets an incremental load rewrite only the (small) table of winning updates per
-    batch instead of the whole client table. ``broadcast_keys`` may be set by a
+    Client rows stay where they are while the keys are broadcast. ``broadcast_keys`` may be set by a
     caller that has checked the number of winners; otherwise the anti-join
     shuffles on the key.
     """

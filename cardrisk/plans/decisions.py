@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from cardrisk import schema
 from cardrisk.functions.stats import rate
 from cardrisk.operators import association
-from cardrisk.operators.merge import BASE_SOURCE, base_rows
+from cardrisk.operators.merge import BASE_SOURCE, MAX_BROADCAST_KEYS, base_rows
 from cardrisk.operators.quality import dedup_clients
 from cardrisk.operators.segments import default_rates
 from cardrisk.plans.deliveries import merged_clients, winning_updates, write_table
 from cardrisk.session import fresh_folder
 from cardrisk.sources import deliveries as parser
-from cardrisk.sources.merged_table import MAX_BROADCAST_KEYS
 from cardrisk.sources.tables import read_clients, read_delivery_lines
 
 #: What is known of an applicant, and the name of its factor.

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.operators.comparison import distribution_shift
-from cardrisk.operators.merge import base_rows, changed_columns, latest_updates, overlay
+from cardrisk.operators.merge import MASTER_COLUMNS, MAX_BROADCAST_KEYS, base_rows, changed_columns, latest_updates, overlay, upsert
 from cardrisk.operators.quality import dedup_clients
 from cardrisk.session import checkpoint_root, fresh_folder
-from cardrisk.sources import commits, merged_table
+from cardrisk.sources import commits
 from cardrisk.sources import deliveries as parser
-from cardrisk.sources.tables import read_clients, read_delivery_lines
+from cardrisk.sources.tables import read_clients, read_delivery_lines, write_master
 
 
 def client_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,16 +50,6 @@ def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parser.audit(parser.parse(read_delivery_lines(spark, tables_dir)))
 
 
-def write_master(df: DataFrame, path: str) -> DataFrame:
-    """Write a merged client table, rows sorted by ID within each file.
-
-    The merge already hash-partitions by ID, so sorting within partitions adds no
-    shuffle and lets Parquet row-group statistics prune lookups by ID.
-    """
-    df.sortWithinPartitions(schema.ID).write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def client_master_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The client file with every delivery merged in, one current row per ID."""
     return merged_clients(spark, tables_dir, winning_updates(spark, tables_dir))
@@ -74,8 +64,8 @@ def winning_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_clients(spark: SparkSession, tables_dir: str, winners: DataFrame) -> DataFrame:
     """The written client table: client file rows that no update replaces, and the winning updates."""
     merged = overlay(base_rows(read_clients(spark, tables_dir)), winners, schema.ID,
-                     broadcast_keys=winners.count() <= merged_table.MAX_BROADCAST_KEYS)
-    return write_master(merged.select(*merged_table.PUBLIC_COLUMNS), fresh_folder(spark, "client_master"))
+                     broadcast_keys=winners.count() <= MAX_BROADCAST_KEYS)
+    return write_master(merged.select(*MASTER_COLUMNS), fresh_folder(spark, "client_master"))
 
 
 def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -90,10 +80,9 @@ def client_file_load_and_quarantine(spark: SparkSession, tables_dir: str) -> tup
 class IncrementalLoad:
     """Apply deliveries to a merged client table in batches, restartable at any point.
 
-    State lives under ``state_dir``: the merged table as a base snapshot plus the
-    winning updates (see :mod:`cardrisk.sources.merged_table`; a batch rewrites the
-    winners, not the whole table), the quarantine and the applied delivery keys of
-    each batch, and a commit marker per batch naming the current files. A batch writes everything to new folders and only
+    State lives under ``state_dir``: the merged client table, which each batch writes anew, the quarantine
+    and the applied delivery keys of each batch, and a commit marker per batch naming them. As a batch costs one
+    merge of the whole table, fewer and larger batches are cheaper. A batch writes everything to new folders and only
     then publishes one marker, so a stop inside a batch leaves no partial merge
     visible, and a restart resumes from the last marker without reapplying a
     delivery. Deliveries are taken in arrival order (received_at, file_name), all that are
@@ -117,8 +106,9 @@ class IncrementalLoad:
         found = commits.latest(self.spark, self.state_dir)
         if found is not None:
             return found
-        table = merged_table.initial_state(self.base, self._folder("base", 0))
-        commits.commit(self.spark, self.state_dir, 0, {**table, "applied": None, "quarantine": None})
+        path = self._folder("master", 0)
+        write_master(base_rows(self.base), path)
+        commits.commit(self.spark, self.state_dir, 0, {"master": path, "applied": None, "quarantine": None})
         return commits.latest(self.spark, self.state_dir)
 
     def _applied(self, state: dict) -> DataFrame:
@@ -144,7 +134,7 @@ class IncrementalLoad:
     def current(self) -> DataFrame:
         """The merged client table as of the last applied batch."""
         _, state = self._state()
-        return merged_table.read_current(self.spark, state)
+        return self.spark.read.parquet(state["master"]).select(*MASTER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         written = commits.history(self.spark, self.state_dir, "quarantine")
@@ -188,13 +178,12 @@ class IncrementalLoad:
             write_table(parsed.quarantine, quarantine_path)
             if after_step:
                 after_step("quarantine_written")
-            table = merged_table.apply_updates(
-                self.spark, state, parsed.loaded, lambda kind: self._folder(kind, nxt)
-            )
+            master_path = self._folder("master", nxt)
+            write_master(upsert(self.spark.read.parquet(state["master"]), parsed.loaded, keep_line_no=True), master_path)
             if after_step:
                 after_step("master_written")
             commits.commit(self.spark, self.state_dir, nxt, {
-                **table,
+                "master": master_path,
                 "applied": applied_path,
                 "quarantine": quarantine_path,
             })
@@ -220,7 +209,7 @@ def resumable_load(spark: SparkSession, tables_dir: str, batch_size: int | None
     base = read_clients(spark, tables_dir)
     n, total = base.select(F.xxhash64(*base.columns).cast("decimal(38,0)").alias("h")).agg(F.count("*"), F.sum("h")).first()
     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{tables_dir.rstrip('/')} {n} {total}").hex
-    return IncrementalLoad(spark, f"{checkpoint_root(spark)}/client_load-{name}", base,
+    return IncrementalLoad(spark, f"{checkpoint_root(spark)}/client_table-{name}", base,
                            read_delivery_lines(spark, tables_dir), batch_size)
 
 
@@ -250,7 +239,7 @@ def late_overwrites(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = write_table(both, fresh_folder(spark, "kept_and_newest"))
     late = both.where("newest.extract_date is not null and (kept.extract_date is null or kept.extract_date < newest.extract_date)")
     merged = merged_clients(spark, tables_dir, both.select("kept.*").drop("extract_date"))
-    restored = late.select("newest.*").select(*merged_table.PUBLIC_COLUMNS)
-    write_master(overlay(merged, restored, schema.ID, broadcast_keys=late.count() <= merged_table.MAX_BROADCAST_KEYS), fresh_folder(spark, "corrected_clients"))
+    restored = late.select("newest.*").select(*MASTER_COLUMNS)
+    write_master(overlay(merged, restored, schema.ID, broadcast_keys=late.count() <= MAX_BROADCAST_KEYS), fresh_folder(spark, "corrected_clients"))
     return late.select(*[F.col(f"newest.{c}") for c in columns], F.col("newest.extract_date"), F.col("newest.source"),
                        F.col("kept.extract_date").alias("replaced_extract_date"), F.col("kept.source").alias("replaced_source"))

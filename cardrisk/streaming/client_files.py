@@ -7,15 +7,16 @@ come after some of its data lines, so each micro-batch:
 1. adds the batch's header lines (line 1) to the header store, one row per delivery;
 2. takes the batch's lines plus the lines still waiting for their header, and
    parses those whose delivery header is known (rules of the batch loader);
-3. appends rejected lines to the quarantine, merges loaded rows into the
-   table of winning updates (latest received_at wins, so processing order does
-   not matter; see :mod:`cardrisk.sources.merged_table`), and keeps the lines
-   still without a header as pending;
+3. appends rejected lines to the quarantine, merges loaded rows into a newly
+   written client table (latest received_at wins, so processing order does not
+   matter), and keeps the lines still without a header as pending;
 4. publishes the new state with one commit marker named by the batch id.
 
 A replayed micro-batch (after a restart) finds its marker and is skipped, and
 the streaming checkpoint records which files each batch read, so a restart
-neither loses nor repeats a delivery.
+neither loses nor repeats a delivery. As every micro-batch with loaded rows merges
+the whole client table once, let a trigger gather hours of arrivals where the table
+is large.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.sources import commits, merged_table
+from cardrisk.operators.merge import MASTER_COLUMNS, base_rows, upsert
+from cardrisk.sources import commits
 from cardrisk.sources import deliveries as parser
+from cardrisk.sources.tables import write_master
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -65,9 +68,10 @@ class ClientFileStream:
         found = commits.latest(self.spark, self.root)
         if found is not None:
             return found[1] | {"seq": found[0]}
-        table = merged_table.initial_state(self.base, self._folder("base", 0))
+        path = self._folder("master", 0)
+        write_master(base_rows(self.base), path)
         commits.commit(self.spark, self.root, 0, {
-            **table, "headers": [], "pending": None, "quarantine": None, "last_batch": -1,
+            "master": path, "headers": [], "pending": None, "quarantine": None, "last_batch": -1,
         })
         return self.state()
 
@@ -83,32 +87,34 @@ class ClientFileStream:
         # The header store keeps only line 1 of each delivery: one small row per delivery.
         headers_path = self._folder("headers", seq)
         arrived.where(F.col("line_no") == 1).write.parquet(headers_path)
-        n_headers = st.get("n_headers", 0) + self.spark.read.parquet(headers_path).count()
         header_paths = [*st["headers"], headers_path]
         if len(header_paths) > MAX_HEADER_PARTS:
             # Fold the per-batch header folders into one, so each batch reads few paths.
             merged = self._folder("headers", seq)
             self._read_all(header_paths).write.parquet(merged)
             header_paths = [merged]
-        header_lines = self._read_all(header_paths)
         pending = self._read_all([st["pending"]] if st["pending"] else [])
         candidates = arrived.unionByName(pending)
+        # The literal range lets Parquet skip the headers of deliveries received at other times.
+        first, last = candidates.agg(F.min("received_at"), F.max("received_at")).first()
+        header_lines = self._read_all(header_paths).where(
+            F.col("received_at").between(F.lit(first), F.lit(last)) | F.col("received_at").isNull())
         # The parser's own join, salted where headers are too many to broadcast, also finds
         # the lines that still wait for their header.
-        parsed = parser.parse(candidates, header_lines=header_lines, n_deliveries=n_headers,
+        parsed = parser.parse(candidates, header_lines=header_lines, n_deliveries=header_lines.count(),
                               missing_header=parser.WAITING).written(self._folder("parsed", seq))
         waiting = parsed.lines.where(F.col("status") == parser.WAITING).select(*LINE_COLUMNS)
         quarantine_path = self._folder("quarantine", seq)
         parsed.quarantine.write.parquet(quarantine_path)
         pending_path = self._folder("pending", seq)
         waiting.write.parquet(pending_path)
-        table = merged_table.apply_updates(
-            self.spark, st, parsed.loaded, lambda kind: self._folder(kind, seq)
-        )
+        master_path = st["master"]
+        if not parsed.loaded.isEmpty():
+            master_path = self._folder("master", seq)
+            write_master(upsert(self.spark.read.parquet(st["master"]), parsed.loaded, keep_line_no=True), master_path)
         commits.commit(self.spark, self.root, seq, {
-            **{k: table[k] for k in ("base", "n_base", "winners", "n_winners")},
+            "master": master_path,
             "headers": header_paths,
-            "n_headers": n_headers,
             "pending": pending_path,
             "quarantine": quarantine_path,
             "last_batch": batch_id,
@@ -116,7 +122,7 @@ class ClientFileStream:
 
     def current(self) -> DataFrame:
         """The merged client table as of the last processed micro-batch."""
-        return merged_table.read_current(self.spark, self.state())
+        return self.spark.read.parquet(self.state()["master"]).select(*MASTER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         paths = commits.history(self.spark, self.root, "quarantine")

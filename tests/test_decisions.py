@@ -1,6 +1,5 @@
 """Decision jobs against plain recomputation, and the merge rules they rely on."""
 
-import itertools
 import math
 
 import pytest
@@ -8,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.operators import association, correlation, history, segments
-from cardrisk.operators.merge import changed_columns, latest_updates, upsert
+from cardrisk.operators.merge import base_rows, changed_columns, latest_updates, upsert
 from cardrisk.plans import decisions, deliveries, profile
-from cardrisk.sources import commits, merged_table
+from cardrisk.sources import commits
 from cardrisk.sources import deliveries as parser
 from cardrisk.sources.tables import read_clients, read_delivery_lines, read_months
 from test_deliveries import HEADER, T0, T1, T2, delivery, line, lines_frame, values
@@ -99,17 +98,14 @@ def arriving(spark):
                        + delivery("c.csv", T2, [HEADER, line(values(1, limit="333")), line(values(1, limit="999"))]))
 
 
-@pytest.mark.parametrize("fraction", [0.0, 100.0])
-def test_an_older_delivery_never_wins_after_folding(spark, scratch_dir, monkeypatch, fraction):
-    monkeypatch.setattr(merged_table, "COMPACT_FRACTION", fraction)
+def test_an_older_delivery_never_wins_when_merged_later(spark):
     base = frame(spark, TINY)
     loaded = parser.parse(arriving(spark)).loaded
-    count = itertools.count()
-    state = merged_table.initial_state(base, f"{scratch_dir}/base")
+    merged = base_rows(base)
     # The newest delivery first, in two parts with its last line first, then the older ones.
     for part in ("file_name = 'c.csv' and line_no = 3", "file_name = 'c.csv' and line_no = 2", "file_name = 'a.csv'", "file_name = 'b.csv'"):
-        state = merged_table.apply_updates(spark, state, loaded.where(part), lambda kind: f"{scratch_dir}/{kind}{next(count)}")
-    got, expected = merged_table.read_current(spark, state), upsert(base, loaded)
+        merged = upsert(merged, loaded.where(part), keep_line_no=True)
+    got, expected = merged.drop("line_no"), upsert(base, loaded)
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert got.where("ID = 1").first().LIMIT_BAL == 999
 
