@@ -1,9 +1,9 @@
 """Find license notices in documents by conditional compression.
 
-A notice either names its license or repeats a standard text. Names tell licenses and their versions apart, whatever the
-wording around them. Stretches of standard texts are found by their five-word shingles; a stretch that does not say its
-name has the license whose text and the stretch compress best with each other as dictionary. A text may hold any number
-of notices.
+A notice either names its license or repeats a standard text. A place that may name a license is compressed with every
+known name as dictionary; the one that saves most counts if the wording confirms it (see license_names). Stretches of
+standard texts are found by their five-word shingles; a stretch that does not say its name has the license whose text
+and the stretch compress best with each other as dictionary. A text may hold any number of notices.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.llm import (
-    contamination, license_scan, mixing, near_duplicates, nearest, quality, repeated_text, shards, token_totals, url_rules,
+    contamination, license_names, license_scan, mixing, near_duplicates, nearest, quality, repeated_text, shards, token_totals, url_rules,
 )
 from cardrisk.llm.components import connected_components
 from cardrisk.llm.suffix_order import suffix_order
@@ -319,6 +319,24 @@ def test_only_granted_licenses_are_notices(text, licenses):
     assert [hit[0] for hit in license_scan.NoticeFinder().find(f"Some words.\n{text} More words.")] == licenses
 
 
+@pytest.mark.parametrize("place, license", [
+    ("GNU Lesser General Public License, version 2.1", "LGPL-2.1"), ("GPLv3", "GPL-3.0"), ("General Public License", "GPL"), ("General Public License, version 9", None),
+    ("Lesser Mozilla Public License 2.0", None), ("CC-BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"), ("Creative Commons Attribution Non-Commercial 4.0", "CC-BY-NC-4.0"),
+    ("creativecommons.org/licenses/by-nd/3.0", "CC-BY-ND-3.0"), ("Mozilla Public Licence, v. 1.1", "MPL-1.1"), ("", None),
+])
+def test_the_best_compressing_name_needs_the_same_wording(place, license):
+    assert license_names.license_of(place) == license
+
+
+def test_every_name_of_a_license_is_found_in_a_notice():
+    finder = license_scan.NoticeFinder()
+    for license, names, versions in license_names.NAMES[:-1]:
+        for name in names:
+            for version in versions or [None]:
+                hits = [hit[0] for hit in finder.find(f"Some words.\nThis work is licensed under the {name}{f' {version}' if version else ''}.\nMore words.")]
+                assert hits == [f"{license}-{version}" if version else license], name
+
+
 def test_licenses_in_empty_and_very_long_texts(spark):
     long = "word " * 300_000 + "\nReleased under the MIT License.\n" + "under the license " * 20_000
     docs = spark.createDataFrame([(1, long), (2, None)], "doc_id long, text string")
