@@ -110,6 +110,37 @@ def test_an_older_delivery_never_wins_when_merged_later(spark):
     assert got.where("ID = 1").first().LIMIT_BAL == 999
 
 
+def test_history_and_scorecard_worked_out_by_hand(spark, scratch_dir):
+    frame(spark, TINY).write.parquet(f"{scratch_dir}/card_clients.parquet")
+    arriving(spark).write.parquet(f"{scratch_dir}/client_file_lines.parquet")
+    versions = decisions.client_version_history(spark, scratch_dir).where("ID in (1, 2, 9)").orderBy("ID", "version").collect()
+    assert [(r.ID, r.version, r.LIMIT_BAL, r.valid_from, r.valid_to, r.source) for r in versions] == [
+        (1, 1, 20000.0, None, T0, "base"), (1, 2, 111.0, T0, T1, "a.csv"), (1, 3, 222.0, T1, T2, "b.csv"), (1, 4, 999.0, T2, None, "c.csv"),
+        (2, 1, 120000.0, None, None, "base"), (9, 1, 50000.0, T0, None, "a.csv")]
+
+    # Two of the eight known clients default, so 100 average clients are 25 defaulters and 75 others.
+    applicant, = decisions.application_scorecard(spark, scratch_dir).collect()
+    alike = (1 + 25) / (2 + 75) * 3  # one defaulter and two others have the same sex, education or marriage
+    same_limit, same_age = (1 + 25) / 75 * 3, 25 / (1 + 75) * 3
+    assert applicant.ID == 9
+    assert (applicant.sex_factor, applicant.education_factor, applicant.marriage_factor) == pytest.approx((alike, alike, alike))
+    assert (applicant.limit_factor, applicant.age_factor) == pytest.approx((same_limit, same_age))
+    odds = alike ** 3 * same_limit * same_age / 3
+    assert applicant.default_probability == pytest.approx(odds / (1 + odds))
+
+
+def test_drift_worked_out_by_hand(spark):
+    before = frame(spark, TINY)
+    # Client 1 leaves, client 2 defaults, and client 8 turns out to be of another sex.
+    after = before.where("ID != 1").withColumn("Y", F.when(F.col("ID") == 2, 1).otherwise(F.col("Y"))).withColumn(
+        "SEX", F.when(F.col("ID") == 8, 3).otherwise(F.col("SEX")))
+    rows = {r.value: r for r in association.default_rate_drift(before, after, ["SEX"], "Y").collect()}
+    assert {v: (r.n_clients_before, r.n_defaults_before, r.n_clients_after, r.n_defaults_after) for v, r in rows.items() if v != 3} == {
+        1: (3, 2, 1, 1), 2: (5, 1, 5, 2)}
+    assert (rows[1].rate_change, rows[2].rate_change) == pytest.approx((1 / 3, 0.2))
+    assert (rows[3].n_clients_before, rows[3].n_clients_after, rows[3].default_rate_before, rows[3].rate_change) == (0, 1, None, None)
+
+
 def test_the_load_resumes_on_its_own_state(spark, scratch_dir):
     frame(spark, TINY).write.parquet(f"{scratch_dir}/card_clients.parquet")
     lines = arriving(spark)
