@@ -76,6 +76,15 @@ def code_audit(df: DataFrame, code_book: DataFrame, features: list[str]) -> Data
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def _repeated_keys(keyed: DataFrame, key: str, max_broadcast: int) -> tuple[DataFrame, bool]:
+    """The written keys that stand on two or more lines, and whether they are few enough to broadcast."""
+    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") > 1)
+    folder = fresh_folder(keyed.sparkSession, "repeated_keys")  # a small table, counted and joined
+    repeated.write.parquet(folder)
+    repeated = keyed.sparkSession.read.parquet(folder)
+    return repeated, repeated.count() <= max_broadcast
+
+
 def duplicate_clients(df: DataFrame, key: str, columns: list[str],
                       max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Keys found on two or more lines, how many, and whether all copies agree.
@@ -89,14 +98,8 @@ def duplicate_clients(df: DataFrame, key: str, columns: list[str],
     gathered in one task.
     """
     keyed = df.where(F.col(key).isNotNull())
-    repeated = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("n_lines")).where(F.col("n_lines") > 1)
-    folder = fresh_folder(df.sparkSession, "repeated_keys")  # a small table, counted and joined
-    repeated.write.parquet(folder)
-    repeated = df.sparkSession.read.parquet(folder)
-    n_repeated = repeated.count()
-    keys = repeated.select(key)
-    if n_repeated <= max_broadcast:
-        keys = F.broadcast(keys)
+    repeated, few = _repeated_keys(keyed, key, max_broadcast)
+    keys = F.broadcast(repeated.select(key)) if few else repeated.select(key)
     row = F.struct(*[F.col(c) for c in columns])
     grouped = keyed.join(keys, key, "left_semi").groupBy(key).agg(
         F.count(F.lit(1)).alias("n_lines"), F.min(row).alias("lo"), F.max(row).alias("hi")
@@ -104,9 +107,19 @@ def duplicate_clients(df: DataFrame, key: str, columns: list[str],
     return grouped.select(key, "n_lines", F.col("lo").eqNullSafe(F.col("hi")).alias("identical"))
 
 
-def dedup_clients(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key; lines sharing a key are copies, so any one is kept."""
-    return df.where(F.col(key).isNotNull()).dropDuplicates([key])
+def dedup_clients(df: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """One row per non-null key; lines sharing a key are copies, so any one is kept.
+
+    Only the keys of all lines are shuffled and counted. Lines with a key of their own then stay where they are,
+    and only those of repeated keys are reduced, unless these are too many to broadcast.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    repeated, few = _repeated_keys(keyed, key, max_broadcast)
+    if not few:
+        return keyed.dropDuplicates([key])
+    keys = F.broadcast(repeated.select(key))
+    copies = keyed.join(keys, key, "left_semi").dropDuplicates([key])
+    return keyed.join(keys, key, "left_anti").unionByName(copies).select(*df.columns)
 
 
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
