@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.session import fresh_folder
@@ -49,8 +49,9 @@ def agreeing_rows(df: DataFrame, key: str, columns: list[str], least: int) -> Da
         return F.when(known, F.struct(F.lit(number).alias("pair"), F.xxhash64(F.lit("+".join(chosen)), *chosen).alias("block")))
 
     def shared(blocks: DataFrame, purpose: str) -> DataFrame:
-        sizes = blocks.groupBy("pair", "block").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-        return _written(blocks.join(sizes, ["pair", "block"]), purpose)
+        # Sizes come from a window: the blocks, several for every row, are shuffled once.
+        size = F.count(F.lit(1)).over(Window.partitionBy("pair", "block"))
+        return _written(blocks.withColumn("size", size).where("size > 1"), purpose)
 
     wide = shared(rows.select("id", F.inline(F.array_compact(F.array(*[block(k, pair) for k, pair in enumerate(first)])))), "shared_values")
     crowded = F.col("size") > MOST_COMPARED
@@ -63,10 +64,14 @@ def agreeing_rows(df: DataFrame, key: str, columns: list[str], least: int) -> Da
         found = found.unionByName(shared(finer, "more_shared_values"))
     one, other = (found.select("pair", "block", F.col("id").alias(name)) for name in ("id_a", "id_b"))
     met = _written(one.join(other, ["pair", "block"]).where("id_a < id_b").select("id_a", "id_b").distinct(), "rows_to_compare")
-    pairs = F.broadcast(met) if met.count() <= MAX_BROADCAST_PAIRS else met
+    few = met.count() <= MAX_BROADCAST_PAIRS
     left = rows.select(F.col("id").alias("id_a"), F.array(*columns).alias("a"))
     right = rows.select(F.col("id").alias("id_b"), F.array(*columns).alias("b"))
-    half = _written(left.join(pairs, "id_a"), "half_compared")
-    both = right.join(F.broadcast(half) if half.count() <= MAX_BROADCAST_PAIRS // 8 else half, "id_b")
+    if few:
+        half = _written(left.join(F.broadcast(met), "id_a"), "half_compared")
+        half = F.broadcast(half) if half.count() <= MAX_BROADCAST_PAIRS // 8 else half
+    else:
+        half = left.join(met, "id_a")  # in one query with the other join, so that both use the same shuffled rows
+    both = right.join(half, "id_b")
     equal = F.size(F.filter(F.zip_with("a", "b", lambda a, b: a == b), lambda same: same)).cast("int")
     return both.select("id_a", "id_b", equal.alias("n_equal")).where(F.col("n_equal") >= least)
