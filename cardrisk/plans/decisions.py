@@ -82,8 +82,8 @@ def client_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     updates = write_table(updates.select("_row.*", "received_at").select(
         *columns, F.col("received_at").alias("valid_from"), F.col("file_name").alias("source")), fresh_folder(spark, "client_states"))
     base = base_rows(read_clients(spark, tables_dir)).select(*columns, F.lit(None).cast("timestamp").alias("valid_from"), "source")
-    updated = updates.select("ID").distinct()
-    if updates.count() <= MAX_BROADCAST_KEYS:
+    updated = write_table(updates.select("ID").distinct(), fresh_folder(spark, "updated_clients"))
+    if updated.count() <= MAX_BROADCAST_KEYS:
         updated = F.broadcast(updated)
     order = Window.partitionBy("ID").orderBy(F.asc_nulls_first("valid_from"))
     state = F.struct(*columns)
