@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardrisk import schema
+from cardrisk.operators.quality import dedup_clients
 
 BASE_SOURCE = "base"
 #: Columns of the merged client table as readers see it.
 MASTER_COLUMNS = [*schema.CLIENT_COLUMNS, "source", "updated_at"]
-#: IDs of updated clients are broadcast to the client table up to this many (8 bytes each).
-MAX_BROADCAST_KEYS = 2_000_000
+#: IDs of updated clients are broadcast to the client table up to this many (some 50 bytes each in memory).
+MAX_BROADCAST_KEYS = 5_000_000
 
 
 def _as_master(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -73,13 +74,27 @@ def upsert(master: DataFrame, updates: DataFrame, key: str = schema.ID,
     return out if keep_line_no else out.drop("line_no")
 
 
+def upsert_touched(master: DataFrame, updates: DataFrame, updated: DataFrame, key: str = schema.ID,
+                   columns: list[str] | None = None, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The same rows as ``upsert`` with ``keep_line_no``, but master rows without an update stay where they are.
+
+    ``master`` has one row per key. ``updated`` is a stored table of the distinct keys of ``updates``. They are broadcast
+    up to ``max_broadcast``, so that only master rows with an update are shuffled; beyond it, all are, once.
+    """
+    cols = columns or schema.CLIENT_COLUMNS
+    keys = F.broadcast(updated) if updated.count() <= max_broadcast else updated
+    rows = _as_master(master, cols)
+    merged = upsert(rows.join(keys, key, "left_semi"), updates, key, cols, keep_line_no=True)
+    return rows.join(keys, key, "left_anti").select(*merged.columns).unionByName(merged)
+
+
 def base_rows(clients: DataFrame, key: str = schema.ID, columns: list[str] | None = None) -> DataFrame:
     """The client file as the start of a merged table: one row per non-null key, of no delivery.
 
-    Lines that share a key are copies, so any one is kept; this aggregates by hashing, without a sort.
+    Lines that share a key are copies, so any one is kept.
     """
     cols = columns or schema.CLIENT_COLUMNS
-    return _as_master(clients.where(F.col(key).isNotNull()).select(*cols).dropDuplicates([key]), cols)
+    return _as_master(dedup_clients(clients.select(*cols), key), cols)
 
 
 def latest_updates(updates: DataFrame, key: str = schema.ID, columns: list[str] | None = None) -> DataFrame:

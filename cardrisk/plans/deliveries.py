@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardrisk import schema
 from cardrisk.operators.comparison import distribution_shift
-from cardrisk.operators.merge import MASTER_COLUMNS, MAX_BROADCAST_KEYS, base_rows, changed_columns, latest_updates, overlay, upsert
+from cardrisk.operators.merge import MASTER_COLUMNS, MAX_BROADCAST_KEYS, base_rows, changed_columns, latest_updates, overlay, upsert_touched
 from cardrisk.operators.quality import dedup_clients
 from cardrisk.session import checkpoint_root, fresh_folder
 from cardrisk.sources import commits
@@ -179,7 +179,8 @@ class IncrementalLoad:
             if after_step:
                 after_step("quarantine_written")
             master_path = self._folder("master", nxt)
-            write_master(upsert(self.spark.read.parquet(state["master"]), parsed.loaded, keep_line_no=True), master_path)
+            updated = write_table(parsed.loaded.select(schema.ID).distinct(), self._folder("updated", nxt))
+            write_master(upsert_touched(self.spark.read.parquet(state["master"]), parsed.loaded, updated), master_path)
             if after_step:
                 after_step("master_written")
             commits.commit(self.spark, self.state_dir, nxt, {

@@ -14,7 +14,7 @@ come after some of its data lines, so each micro-batch:
 
 A replayed micro-batch (after a restart) finds its marker and is skipped, and
 the streaming checkpoint records which files each batch read, so a restart
-neither loses nor repeats a delivery. As every micro-batch with loaded rows merges
+neither loses nor repeats a delivery. As every micro-batch with loaded rows writes
 the whole client table once, let a trigger gather hours of arrivals where the table
 is large.
 """
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.operators.merge import MASTER_COLUMNS, base_rows, upsert
+from cardrisk import schema
+from cardrisk.operators.merge import MASTER_COLUMNS, base_rows, upsert_touched
 from cardrisk.sources import commits
 from cardrisk.sources import deliveries as parser
 from cardrisk.sources.tables import write_master
@@ -111,7 +112,10 @@ class ClientFileStream:
         master_path = st["master"]
         if not parsed.loaded.isEmpty():
             master_path = self._folder("master", seq)
-            write_master(upsert(self.spark.read.parquet(st["master"]), parsed.loaded, keep_line_no=True), master_path)
+            updated_path = self._folder("updated", seq)
+            parsed.loaded.select(schema.ID).distinct().write.parquet(updated_path)
+            write_master(upsert_touched(self.spark.read.parquet(st["master"]), parsed.loaded, self.spark.read.parquet(updated_path)),
+                         master_path)
         commits.commit(self.spark, self.root, seq, {
             "master": master_path,
             "headers": header_paths,
